@@ -44,14 +44,22 @@ def filter_record_types(items: DataFrame, types=CHARGE_TYPES) -> DataFrame:
             .withColumn("line_seq", line_seq(F.col("record_type"), F.col("line_no"), types)))
 
 
+def declared_flag(column: str) -> str:
+    """Name of the per-file flag telling whether the header declares a user tag column."""
+    return f"has_{column}"
+
+
 def with_headers(items: DataFrame, files: DataFrame, extra=()) -> DataFrame:
-    """Attach each line's file header list (and ``extra`` file columns) by ``file_id``.
+    """Attach each line's header flags (and ``extra`` file columns) by ``file_id``.
 
-    The file table has one row per delivery, far smaller than the bill, so the
-    planner broadcasts it from its measured size.
+    The flags (one per user tag: is it in the file's header?) are computed on
+    the file table, which has one row per delivery, so lines carry booleans
+    instead of the header list. The planner broadcasts the file table from its
+    measured size.
     """
-    cols = ["file_id", "header_columns", *extra]
-    return items.join(files.select(*cols), "file_id", "inner")
+    flags = [F.array_contains(F.col("header_columns"), header).alias(declared_flag(column))
+             for header, column in USER_TAGS]
+    return items.join(files.select("file_id", *flags, *extra), "file_id", "inner")
 
 
 def align_tag_columns(items: DataFrame, default_project: str = DEFAULT_PROJECT) -> DataFrame:
@@ -59,11 +67,11 @@ def align_tag_columns(items: DataFrame, default_project: str = DEFAULT_PROJECT)
 
     A tag missing from the header is NULL, except that a missing project
     column takes ``default_project``. Values of declared tags are unchanged.
-    Needs ``header_columns`` on each row (see ``with_headers``).
+    Needs the header flags on each row (see ``with_headers``).
     """
     out = items
-    for header, column in USER_TAGS:
-        declared = F.array_contains(F.col("header_columns"), header)
+    for _, column in USER_TAGS:
+        declared = F.col(declared_flag(column))
         fill = F.lit(default_project) if column == "user_project" else F.lit(None).cast("string")
         out = out.withColumn(column, F.when(declared, F.col(column)).otherwise(fill))
     return out
@@ -76,14 +84,13 @@ def project_tag(user_project: Column, declared: Column, default_project: str = D
 
 
 def normalize_lines(items: DataFrame, default_project: str = DEFAULT_PROJECT, tokens=NA_TOKENS) -> DataFrame:
-    """Normalise charge lines that already carry ``bill_month`` and ``header_columns``.
+    """Normalise charge lines that already carry ``bill_month`` and the header flags.
 
     Text cells equal to an NA token become NULL, the project tag is trimmed
     before that test, tag columns follow the header, timestamps are parsed.
     """
-    header = F.col("header_columns")
-    tags = {column: F.when(F.array_contains(header, name), null_if_na(F.col(column), tokens))
-            for name, column in USER_TAGS if column != "user_project"}
+    tags = {column: F.when(F.col(declared_flag(column)), null_if_na(F.col(column), tokens))
+            for _, column in USER_TAGS if column != "user_project"}
     out = filter_record_types(items).select(
         "bill_month", "file_id", "line_no", "line_seq",
         *[null_if_na(F.col(c), tokens).alias(c) for c in TEXT_COLUMNS[:13]],
@@ -91,7 +98,7 @@ def normalize_lines(items: DataFrame, default_project: str = DEFAULT_PROJECT, to
         parse_usage_ts(F.col("usage_end_date")).alias("usage_end"),
         "usage_quantity", "blended_rate", "blended_cost", "unblended_rate", "unblended_cost",
         null_if_na(F.col("resource_id"), tokens).alias("resource_id"),
-        project_tag(F.col("user_project"), F.array_contains(header, "user:Project"),
+        project_tag(F.col("user_project"), F.col(declared_flag("user_project")),
                     default_project, tokens).alias("project"),
         tags["user_name"].alias("tag_name"),
         tags["user_bill"].alias("tag_bill"),

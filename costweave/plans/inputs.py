@@ -16,24 +16,42 @@ from pyspark.sql import functions as F
 from costweave.operators import allocate as A
 from costweave.operators import ingest, trace
 from costweave.schemas import DEFAULT_PROJECT
+from costweave.session import stash
 from costweave.sources import tables
 
 
 class BillStages:
     """The bill tables of folder ``base`` and the bill at each processing stage."""
 
-    def __init__(self, spark: SparkSession, base: str, default_project: str = DEFAULT_PROJECT):
+    def __init__(self, spark: SparkSession, base: str, default_project: str = DEFAULT_PROJECT,
+                 materialize: bool = True, as_of=None, months: list[str] | None = None,
+                 seed: DataFrame | None = None):
+        """``as_of`` hides deliveries made after it; ``months`` limits the bill months read;
+        ``seed`` is a stored traced bill of the month after ``months`` (tags flow back from it)."""
         self.spark = spark
         self.base = base
         self.default_project = default_project
+        self.materialize = materialize
+        self.as_of = as_of
+        self.months = months
+        self.seed = seed
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate that several branches read, unless running fully lazy."""
+        return stash(df, name) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.base, name)
 
     @cached_property
     def files(self) -> DataFrame:
-        """Every delivery, with its bill month."""
-        return tables.bill_files(self.spark, self.base)
+        """Every delivery (made by ``as_of``, of ``months``), with its bill month."""
+        files = tables.bill_files(self.spark, self.base)
+        if self.as_of is not None:
+            files = files.where(F.col("delivered_at") <= F.lit(self.as_of))
+        if self.months is not None:
+            files = files.where(F.col("bill_month").isin(*self.months))
+        return files
 
     @cached_property
     def current_files(self) -> DataFrame:
@@ -64,8 +82,15 @@ class BillStages:
 
     @cached_property
     def repair_table(self) -> DataFrame:
-        """Per (payer, month, resource): the project untagged lines get."""
-        return trace.resource_months(self.normalized, self.overrides)
+        """Per (payer, month, resource): the project untagged lines get, and the watched instance's.
+
+        Stored, so the planner sees its real size: while it is small it is
+        broadcast to the bill's scan tasks and the bill is never shuffled;
+        beyond the broadcast limit the join falls back to a shuffle join.
+        """
+        seed = trace.seed_tags(self.seed) if self.seed is not None else None
+        table = trace.with_instance_fill(trace.resource_months(self.normalized, self.overrides, seed))
+        return self._keep(table, "repair_table")
 
     @cached_property
     def traced(self) -> DataFrame:
@@ -75,13 +100,12 @@ class BillStages:
     @cached_property
     def monitored(self) -> DataFrame:
         """The traced bill with monitoring lines charged to their instance's project."""
-        table = trace.with_instance_fill(self.repair_table)
-        return trace.apply_fill(self.normalized, table, monitoring=True)
+        return trace.apply_fill(self.normalized, self.repair_table, monitoring=True)
 
     @cached_property
     def classified(self) -> DataFrame:
         """Monitoring-tagged lines with hierarchy and classification."""
-        return A.classify(A.join_cost_tags(self.monitored, self.cost_tags))
+        return self._keep(A.classify(A.join_cost_tags(self.monitored, self.cost_tags)), "classified")
 
     @cached_property
     def amortized(self) -> DataFrame:
@@ -89,7 +113,8 @@ class BillStages:
 
     @cached_property
     def figures(self) -> DataFrame:
-        return A.bill_figures(self.amortized)
+        """Per-bill sums and period inputs (one row per bill)."""
+        return self._keep(A.bill_figures(self.amortized), "bill_figures")
 
     @cached_property
     def allocated(self) -> DataFrame:
@@ -108,9 +133,13 @@ class BillStages:
     @cached_property
     def versions(self) -> DataFrame:
         """Every delivery allocated as if current, flagged estimated or final."""
-        from costweave.operators.versions import allocate_versions
-        return allocate_versions(self.all_versions_normalized, self.repair_table, self.overrides,
-                                 self.cost_tags, self.estimated_flags)
+        from costweave.operators.versions import VERSION_KEY
+        traced = self._keep(trace.trace_versions(self.all_versions_normalized, self.repair_table,
+                                                 self.overrides), "versions_traced")
+        allocated = A.allocate(traced, self.cost_tags, key=VERSION_KEY)
+        flags = self.estimated_flags.select("file_id", "is_estimated")
+        from costweave.schemas import VERSION_COLUMNS
+        return allocated.join(flags, "file_id", "left").select(*VERSION_COLUMNS)
 
 
 def line_keys(df: DataFrame, *cols: str) -> DataFrame:

@@ -20,10 +20,14 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # Whole-stage code for the long classification CASE chains grows past the
+    # size the JIT compiles; above this limit Spark compiles per operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -64,3 +68,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/costweave/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stash(df, name: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet under the checkpoint root and return the stored table.
+
+    Used where several branches of a plan read the same intermediate result:
+    without it Spark recomputes the intermediate once per branch (exchange
+    reuse fails as soon as the branches prune different columns). The stored
+    table also cuts the lineage, so a lost executor only recomputes from it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
