@@ -78,7 +78,8 @@ def resolve_bill_versions(versions: DataFrame, flags: DataFrame) -> DataFrame:
     The chosen-delivery table has one row per bill, so this is a semi join
     the planner broadcasts.
     """
-    return versions.join(chosen_deliveries(flags).select("file_id"), "file_id", "left_semi")
+    chosen = chosen_deliveries(flags).select("file_id")
+    return versions.join(chosen, "file_id", "left_semi").select(*versions.columns)
 
 
 def final_versions(versions: DataFrame, flags: DataFrame, first_month: str, last_month: str) -> DataFrame:
@@ -87,4 +88,4 @@ def final_versions(versions: DataFrame, flags: DataFrame, first_month: str, last
                                            & F.col("bill_month").between(first_month, last_month))
               .select(F.col("final_file_id").alias("file_id")))
     return (versions.where(F.col("bill_month").between(first_month, last_month))
-            .join(finals, "file_id", "left_semi"))
+            .join(finals, "file_id", "left_semi").select(*versions.columns))

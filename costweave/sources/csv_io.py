@@ -33,6 +33,8 @@ READ_OPTIONS = {
     "nullValue": NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
+    # Values may hold line breaks; each exported part file is then read by one task.
+    "multiLine": "true",
     "enforceSchema": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
