@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from costweave.plans import billing_jobs as jobs
@@ -49,6 +50,8 @@ def _duck(base):
 
 
 def _canon(value):
+    if value is pd.NaT or value is pd.NA:
+        return None
     if isinstance(value, np.ndarray) or isinstance(value, list):
         return tuple(_canon(v) for v in value)
     if isinstance(value, np.generic):
