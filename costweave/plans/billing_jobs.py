@@ -329,3 +329,23 @@ def bill_line_checks(spark: SparkSession, base: str) -> DataFrame:
     stages = BillStages(spark, base)
     return line_checks(stages.items, stages.files)
 
+
+
+# --- predictive reports -----------------------------------------------------------------
+
+def cost_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next month's fully loaded cost per project from its monthly trend."""
+    from costweave.operators.insights import cost_forecast as forecast
+    return forecast(BillStages(spark, base).allocated)
+
+
+def learned_cost_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Unusual daily spend per account and product against a weekday-seasonal baseline."""
+    from costweave.operators.insights import learned_cost_anomalies as anomalies
+    return anomalies(BillStages(spark, base).normalized)
+
+
+def suggest_untagged_projects(spark: SparkSession, base: str) -> DataFrame:
+    """A likely project for each resource left untagged after repair."""
+    from costweave.operators.insights import suggest_untagged_projects as suggest
+    return suggest(BillStages(spark, base).traced)
