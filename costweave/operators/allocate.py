@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions import classify as C
-from costweave.functions.money import exact_sum, exact_sum_or_zero
+from costweave.functions.money import MONEY_DECIMAL, exact_sum, exact_sum_or_zero
 from costweave.functions.text import null_if_na
 from costweave.functions.timefmt import hours_between
 from costweave.schemas import ALLOCATED_COLUMNS
@@ -61,6 +61,44 @@ def classify(bill: DataFrame, labels=None, scales=None) -> DataFrame:
     return out.withColumn("instance_usage", F.col("usage_quantity") * F.col("instance_scale"))
 
 
+CLASS_KEY = ["product_name", "usage_type", "item_description"]
+CLASS_OUTPUT = ["product_name", "usage_type", "platform", "instance_type", "instance_series", "instance_size",
+                "instance_scale"]
+# Stand-in for NULL in join keys: bill text never contains the NUL character.
+NULL_KEY = "\u0000"
+
+
+def _key_cols(prefix: str = "") -> list:
+    return [F.coalesce(F.col(c), F.lit(NULL_KEY)).alias(f"{prefix}{c}") for c in CLASS_KEY]
+
+
+def classification_table(lines: DataFrame, labels=None, scales=None) -> DataFrame:
+    """Classification of each distinct (product, usage type, description) of ``lines``.
+
+    The distinct keys come from the provider's price catalogue, so the table
+    stays small however many lines there are; it is built with a partial
+    aggregation and classified with the same expressions as ``classify``.
+    """
+    keys = (lines.select(*CLASS_KEY).distinct().withColumn("usage_quantity", F.lit(None).cast("double"))
+            .select("*", *_key_cols("k_")))
+    classified = classify(keys, labels, scales)
+    return classified.select(*[f"k_{c}" for c in CLASS_KEY], *[F.col(c).alias(f"c_{c}") for c in CLASS_OUTPUT])
+
+
+def apply_classification(lines: DataFrame, table: DataFrame) -> DataFrame:
+    """Attach a ``classification_table`` to lines by their (product, usage type, description).
+
+    Gives the same columns as ``classify``. The table is a stored, measured
+    dimension: the planner broadcasts it while it is small and falls back to
+    a shuffle join otherwise.
+    """
+    keyed = lines.select("*", *_key_cols("k_"))
+    joined = keyed.join(table, [f"k_{c}" for c in CLASS_KEY], "left")
+    replaced = {c: F.col(f"c_{c}") for c in CLASS_OUTPUT}
+    out = joined.withColumns(replaced).drop(*[f"k_{c}" for c in CLASS_KEY], *[f"c_{c}" for c in CLASS_OUTPUT])
+    return out.withColumn("instance_usage", F.col("usage_quantity") * F.col("instance_scale"))
+
+
 def pool_stats(lines: DataFrame, key=BILL_KEY) -> DataFrame:
     """Per pool: total cost, cost of fee lines, usage of usage lines and line counts.
 
@@ -178,15 +216,112 @@ def join_cost_tags(lines: DataFrame, cost_tags: DataFrame) -> DataFrame:
     return lines.join(cost_tag_map(cost_tags), "project", "left")
 
 
-def allocate(traced: DataFrame, cost_tags: DataFrame, key=BILL_KEY) -> DataFrame:
+def pool_splits(lines: DataFrame, key=BILL_KEY, vat_descriptions=(C.VAT_DESCRIPTION,)) -> DataFrame:
+    """One aggregation pass: per pool and (usage line, tagged, tax line) split, exact sums and time bounds.
+
+    Everything allocation needs per pool and per bill derives from this small
+    table, so the bill lines are aggregated once.
+    """
+    usage_line = F.col("resource_id").isNotNull()
+    return lines.groupBy(*key, *POOL_KEY[2:], usage_line.alias("is_usage"),
+                         F.col("project").isNotNull().alias("is_tagged"),
+                         F.coalesce(F.col("item_description").isin(*vat_descriptions), F.lit(False)).alias("is_vat")
+                         ).agg(
+        F.sum(F.col("unblended_cost").cast(MONEY_DECIMAL)).alias("cost"),
+        F.sum(F.when(usage_line, F.col("instance_usage")).cast(MONEY_DECIMAL)).alias("usage"),
+        F.max("usage_start").alias("max_start"),
+        F.min("usage_start").alias("min_start"),
+        F.max("usage_end").alias("max_end"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def pool_stats_from_splits(splits: DataFrame, key=BILL_KEY) -> DataFrame:
+    """The columns of ``pool_stats`` (cost, fee cost, usage, line counts) from the pool splits."""
+    return splits.groupBy(*key, *POOL_KEY[2:]).agg(
+        F.sum("cost").cast("double").alias("pool_cost"),
+        F.sum(F.when(~F.col("is_usage"), F.col("cost"))).cast("double").alias("fee_cost"),
+        F.sum(F.when(F.col("is_usage"), F.col("usage"))).cast("double").alias("pool_usage"),
+        F.coalesce(F.sum(F.when(F.col("is_usage"), F.col("rows"))), F.lit(0)).cast("bigint").alias("usage_rows"),
+        F.coalesce(F.sum(F.when(~F.col("is_usage"), F.col("rows"))), F.lit(0)).cast("bigint").alias("fee_rows"))
+
+
+def pools_from_splits(splits: DataFrame, key=BILL_KEY) -> DataFrame:
+    """Per pool: its cost and the usage of its usage lines (NULL when none)."""
+    return splits.groupBy(*key, *POOL_KEY[2:]).agg(
+        F.sum("cost").cast("double").alias("pool_cost"),
+        F.sum(F.when(F.col("is_usage"), F.col("usage"))).cast("double").alias("pool_usage"))
+
+
+def _pooled(pool_usage: Column) -> Column:
+    pooled = pool_usage.isNotNull() & (pool_usage != 0)
+    for k in POOL_KEY[2:]:
+        pooled = pooled & F.col(k).isNotNull()
+    return pooled
+
+
+def figures_from_splits(splits: DataFrame, pools: DataFrame, key=BILL_KEY,
+                        support_label: str = "Support") -> DataFrame:
+    """Per bill: the sums and period inputs ``bill_figures`` gives, derived from the pool splits.
+
+    A pooled split's adjusted cost is its usage x pool cost / pool usage (0
+    for fee splits); an unpooled split keeps its unblended cost.
+    """
+    pool_key = [*key, *POOL_KEY[2:]]
+    nullsafe = [splits[c].eqNullSafe(pools[c]) for c in pool_key]
+    joined = splits.join(pools, nullsafe, "left").select(splits["*"], pools["pool_cost"], pools["pool_usage"])
+    adjusted = (F.when(~_pooled(F.col("pool_usage")), F.col("cost").cast("double"))
+                .when(F.col("is_usage"), F.col("usage").cast("double") * F.col("pool_cost") / F.col("pool_usage"))
+                .otherwise(F.lit(0.0)))
+    with_adj = joined.withColumn("adj", adjusted)
+    return with_adj.groupBy(*key).agg(
+        F.coalesce(F.sum(F.col("adj").cast(MONEY_DECIMAL)).cast("double"), F.lit(0.0)).alias("total_cost_sum"),
+        F.coalesce(F.sum(F.when(~F.col("is_tagged"), F.col("adj")).cast(MONEY_DECIMAL)).cast("double"),
+                   F.lit(0.0)).alias("untagged_cost_sum"),
+        F.max(F.when(~F.col("platform").eqNullSafe(support_label), F.col("max_start"))).alias("last_start"),
+        F.min(F.when(F.col("is_vat"), F.col("min_start"))).alias("bill_start"),
+        F.max(F.when(F.col("is_vat"), F.col("max_end"))).alias("vat_end"))
+
+
+def allocation_table(splits: DataFrame, key=BILL_KEY) -> DataFrame:
+    """Per pool: pool cost and usage plus its bill's untagged rate and period, for one lookup per line.
+
+    Pool keys may be NULL, so they are matched through NULL-safe stand-ins.
+    The table has one row per pool, bounded by bills x catalogue entries.
+    """
+    pools = pools_from_splits(splits, key)
+    figures = figures_from_splits(splits, pools, key)
+    per_bill = untagged_rate(figures, key).join(bill_period(figures, key), key)
+    table = pools.join(per_bill.select(*key, "untagged_rate", "bill_start", "bill_stop", "bill_terminate",
+                                       "bill_cycle"), key, "left")
+    return table.select(*key, *[F.coalesce(F.col(c), F.lit(NULL_KEY)).alias(f"k_{c}") for c in POOL_KEY[2:]],
+                        "pool_cost", "pool_usage", "untagged_rate", "bill_start", "bill_stop", "bill_terminate",
+                        "bill_cycle")
+
+
+def apply_allocation(lines: DataFrame, table: DataFrame, key=BILL_KEY) -> DataFrame:
+    """Adjusted and total cost and the bill period of every line, in one join with ``allocation_table``."""
+    keyed = lines.select("*", *[F.coalesce(F.col(c), F.lit(NULL_KEY)).alias(f"k_{c}") for c in POOL_KEY[2:]])
+    joined = keyed.join(table, [*key, *[f"k_{c}" for c in POOL_KEY[2:]]], "left")
+    adjusted = (F.when(~_pooled(F.col("pool_usage")), F.col("unblended_cost"))
+                .when(F.col("resource_id").isNotNull(),
+                      F.col("instance_usage") * F.col("pool_cost") / F.col("pool_usage"))
+                .otherwise(F.lit(0.0)))
+    total = F.when(F.col("project").isNull(), F.lit(0.0)).otherwise(F.col("adjusted_cost") * F.col("untagged_rate"))
+    return (joined.withColumn("adjusted_cost", adjusted).withColumn("total_cost", total)
+            .drop("pool_cost", "pool_usage", "untagged_rate", *[f"k_{c}" for c in POOL_KEY[2:]]))
+
+
+def allocate(traced: DataFrame, cost_tags: DataFrame, key=BILL_KEY,
+             classes: DataFrame | None = None) -> DataFrame:
     """The allocated bill from a traced (and monitoring-tagged) bill.
 
     ``key`` names a bill: payer and month for current deliveries, plus
     ``file_id`` when several deliveries of a month are allocated side by side.
+    ``classes`` is an optional ``classification_table`` to look classes up
+    instead of evaluating the rules on every line.
     Returns the allocated layout with ``bill_month`` and the line keys in front.
     """
-    lines = amortize_costs(classify(join_cost_tags(traced, cost_tags)), key)
-    figures = bill_figures(lines, key=key)
-    out = spread_untagged_costs(lines, untagged_rate(figures, key), key)
-    out = stamp_bill_period(out, bill_period(figures, key), key)
-    return out.select(*ALLOCATED_COLUMNS)
+    tagged = join_cost_tags(traced, cost_tags)
+    lines = classify(tagged) if classes is None else apply_classification(tagged, classes)
+    table = allocation_table(pool_splits(lines, key), key)
+    return apply_allocation(lines, table, key).select(*ALLOCATED_COLUMNS)

@@ -148,7 +148,8 @@ def union_cost_tags(spark: SparkSession, base: str) -> DataFrame:
 # --- classification -------------------------------------------------------------
 
 def _classified_normalized(spark: SparkSession, base: str) -> DataFrame:
-    return A.classify(BillStages(spark, base).normalized)
+    stages = BillStages(spark, base)
+    return A.apply_classification(stages.normalized, stages.classes)
 
 
 def classify_platform(spark: SparkSession, base: str) -> DataFrame:
@@ -238,7 +239,7 @@ def allocate_costs(spark: SparkSession, base: str) -> DataFrame:
 
 def pool_effective_rates(spark: SparkSession, base: str) -> DataFrame:
     """Effective blended rate per normalised usage unit of each cost pool."""
-    return reports.pool_effective_rates(A.pool_stats(BillStages(spark, base).classified))
+    return reports.pool_effective_rates(A.pool_stats_from_splits(BillStages(spark, base).splits))
 
 
 # --- reports ------------------------------------------------------------------------

@@ -60,7 +60,7 @@ class BillStages:
 
     @cached_property
     def items(self) -> DataFrame:
-        return self.table("bill_items")
+        return tables.use_all_cores(self.table("bill_items"))
 
     @cached_property
     def overrides(self) -> DataFrame:
@@ -102,27 +102,43 @@ class BillStages:
         """The traced bill with monitoring lines charged to their instance's project."""
         return trace.apply_fill(self.normalized, self.repair_table, monitoring=True)
 
+    @cached_property
+    def classes(self) -> DataFrame:
+        """Classification of every distinct (product, usage type, description) of the bill, stored."""
+        table = A.classification_table(self.all_versions_normalized)
+        return stash(table, "classes") if self.materialize else table
+
     @cached_property
     def classified(self) -> DataFrame:
         """Monitoring-tagged lines with hierarchy and classification."""
-        return self._keep(A.classify(A.join_cost_tags(self.monitored, self.cost_tags)), "classified")
+        tagged = A.join_cost_tags(self.monitored, self.cost_tags)
+        return A.apply_classification(tagged, self.classes)
 
     @cached_property
-    def amortized(self) -> DataFrame:
-        return A.amortize_costs(self.classified)
+    def splits(self) -> DataFrame:
+        """Per pool and (usage, tagged, tax) split: exact sums and time bounds; stored, it is small."""
+        return self._keep(A.pool_splits(self.classified), "pool_splits")
+
+    @cached_property
+    def allocation_table(self) -> DataFrame:
+        """Per pool: cost, usage, and its bill's untagged rate and period."""
+        return A.allocation_table(self.splits)
 
     @cached_property
     def figures(self) -> DataFrame:
         """Per-bill sums and period inputs (one row per bill)."""
-        return self._keep(A.bill_figures(self.amortized), "bill_figures")
+        return A.figures_from_splits(self.splits, A.pools_from_splits(self.splits))
+
+    @cached_property
+    def amortized(self) -> DataFrame:
+        """Classified lines with ``adjusted_cost`` (and ``total_cost`` and the bill period)."""
+        return A.apply_allocation(self.classified, self.allocation_table)
 
     @cached_property
     def allocated(self) -> DataFrame:
         """The fully allocated bill of every current delivery."""
         from costweave.schemas import ALLOCATED_COLUMNS
-        out = A.spread_untagged_costs(self.amortized, A.untagged_rate(self.figures))
-        out = A.stamp_bill_period(out, A.bill_period(self.figures))
-        return out.select(*ALLOCATED_COLUMNS)
+        return self.amortized.select(*ALLOCATED_COLUMNS)
 
     @cached_property
     def estimated_flags(self) -> DataFrame:
@@ -136,7 +152,7 @@ class BillStages:
         from costweave.operators.versions import VERSION_KEY
         traced = self._keep(trace.trace_versions(self.all_versions_normalized, self.repair_table,
                                                  self.overrides), "versions_traced")
-        allocated = A.allocate(traced, self.cost_tags, key=VERSION_KEY)
+        allocated = A.allocate(traced, self.cost_tags, key=VERSION_KEY, classes=self.classes)
         flags = self.estimated_flags.select("file_id", "is_estimated")
         from costweave.schemas import VERSION_COLUMNS
         return allocated.join(flags, "file_id", "left").select(*VERSION_COLUMNS)
