@@ -241,13 +241,14 @@ clu AS (
   SELECT cl.*, usage_quantity * instance_scale AS instance_usage FROM cl)"""
 
 
-ALLOC_CTES = f"""
+def _alloc_ctes(key: str, on: str) -> str:
+    return f"""
 pools AS (
   SELECT clu.*,
     {_wsum('unblended_cost', 'w')} AS pool_cost,
     {_wsum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 'w')} AS pool_usage
   FROM clu
-  WINDOW w AS (PARTITION BY payer_account_id, bill_month, product_name, platform, instance_series)),
+  WINDOW w AS (PARTITION BY {key}, product_name, platform, instance_series)),
 adj AS (
   SELECT pools.* EXCLUDE (pool_cost, pool_usage),
     CASE WHEN product_name IS NULL OR platform IS NULL OR instance_series IS NULL
@@ -256,15 +257,15 @@ adj AS (
          ELSE 0.0 END AS adjusted_cost
   FROM pools),
 fig AS (
-  SELECT payer_account_id, bill_month,
+  SELECT {key},
     coalesce({_sum('adjusted_cost')}, 0.0) AS total_cost_sum,
     coalesce({_sum('CASE WHEN project IS NULL THEN adjusted_cost END')}, 0.0) AS untagged_cost_sum,
     max(usage_start) FILTER (WHERE platform IS DISTINCT FROM 'Support') AS last_start,
     min(usage_start) FILTER (WHERE item_description = '{VAT}') AS bill_start,
     max(usage_end) FILTER (WHERE item_description = '{VAT}') AS vat_end
-  FROM adj GROUP BY payer_account_id, bill_month),
+  FROM adj GROUP BY {key}),
 rate AS (
-  SELECT payer_account_id, bill_month, total_cost_sum, untagged_cost_sum,
+  SELECT {key}, total_cost_sum, untagged_cost_sum,
     CASE WHEN untagged_cost_sum = 0 OR total_cost_sum - untagged_cost_sum = 0 THEN 1.0
          ELSE total_cost_sum / (total_cost_sum - untagged_cost_sum) END AS untagged_rate,
     bill_start, last_start + INTERVAL 1 HOUR AS bill_stop, vat_end + INTERVAL 1 SECOND AS bill_terminate,
@@ -281,7 +282,12 @@ al AS (
     rate.bill_start, rate.bill_stop, rate.bill_terminate, rate.bill_cycle, adj.instance_series,
     adj.instance_size, adj.instance_scale, adj.instance_usage
   FROM adj LEFT JOIN ctm ON adj.project = ctm.project
-  JOIN rate ON rate.payer_account_id = adj.payer_account_id AND rate.bill_month = adj.bill_month)"""
+  JOIN rate ON {on})"""
+
+
+ALLOC_CTES = _alloc_ctes("payer_account_id, bill_month",
+                         "rate.payer_account_id = adj.payer_account_id AND rate.bill_month = adj.bill_month")
+
 
 NORMALIZED_WITH = "WITH " + FILES_CTE.strip() + "," + _normalized_cte("nb", "cur")
 TRACED_WITH = "WITH RECURSIVE " + FILES_CTE.strip() + "," + _normalized_cte("nb", "cur") + "," + OVERRIDES_CTE + "," + TRACE_CTES
@@ -486,3 +492,103 @@ FROM li JOIN r USING (payer_account_id, bill_month)"""
 
 NEWEST_MONTH_LINES = NULL_RATE_LINES.replace("\nSELECT li.*,", "\n, x AS (SELECT li.*,", 1) + """)
 SELECT * FROM x WHERE bill_month = (SELECT max(bill_month) FROM x)"""
+
+# --- every delivery allocated on its own, then one version per bill ----------------------------
+
+_MONTH_OF = "CAST(substr({t}.bill_month, 1, 4) AS INTEGER) * 12 + CAST(substr({t}.bill_month, 6, 2) AS INTEGER)"
+
+VERSION_TRACE_CTES = f"""
+fv AS (
+  SELECT file_id, resource_id, arg_min(project, line_seq) FILTER (WHERE project IS NOT NULL) AS first_own
+  FROM nv WHERE resource_id IS NOT NULL GROUP BY file_id, resource_id),
+tv AS (
+  SELECT nv.* REPLACE (coalesce(nv.project, fv.first_own, ov.override, nx.fill) AS project)
+  FROM nv
+  LEFT JOIN fv ON fv.file_id = nv.file_id AND fv.resource_id = nv.resource_id
+  LEFT JOIN ov ON ov.resource_id = nv.resource_id
+  LEFT JOIN val nx ON nx.payer_account_id = nv.payer_account_id AND nx.resource_id = nv.resource_id
+    AND nx.m = {_MONTH_OF.format(t='nv')} + 1),
+tvf AS (
+  SELECT file_id, resource_id, arg_min(project, line_seq) FILTER (WHERE project IS NOT NULL) AS ip
+  FROM tv WHERE resource_id IS NOT NULL GROUP BY file_id, resource_id),
+vmon AS (
+  SELECT tv.*,
+    CASE WHEN product_name = '{EC2}' AND contains(usage_type, 'MetricMonitorUsage')
+              AND instr(resource_id, 'instance/') > 1
+         THEN substr(resource_id, instr(resource_id, 'instance/') + 9) END AS inst
+  FROM tv),
+vmt AS (
+  SELECT vmon.* EXCLUDE (inst, project), coalesce(tf.ip, vmon.project) AS project
+  FROM vmon LEFT JOIN tvf tf ON vmon.inst IS NOT NULL AND tf.file_id = vmon.file_id AND tf.resource_id = vmon.inst),
+fl AS (
+  SELECT f.file_id, f.payer_account_id, f.bill_month, f.delivered_at,
+    coalesce((SELECT bool_or(i.invoice_id = 'Estimated') FROM bill_items i
+              WHERE i.file_id = f.file_id AND i.record_type IN ('LineItem', 'Rounding')), false) AS is_estimated
+  FROM files f)"""
+
+VERSIONS_WITH = (TRACED_WITH + "," + _normalized_cte("nv", "files") + "," + VERSION_TRACE_CTES + ","
+                 + COST_TAG_CTE + "," + _classify_ctes("vmt") + ","
+                 + _alloc_ctes("payer_account_id, bill_month, file_id", "rate.file_id = adj.file_id") + """,
+ver AS (SELECT al.*, fl.is_estimated FROM al JOIN fl ON al.file_id = fl.file_id),
+ch AS (
+  SELECT payer_account_id, bill_month,
+    coalesce(arg_max(file_id, (delivered_at, file_id)) FILTER (WHERE NOT is_estimated),
+             arg_max(file_id, (delivered_at, file_id)) FILTER (WHERE is_estimated)) AS file_id
+  FROM fl GROUP BY payer_account_id, bill_month),
+res AS (SELECT * FROM ver WHERE file_id IN (SELECT file_id FROM ch))""")
+
+ALLOCATED_VERSIONS = VERSIONS_WITH + "\nSELECT * FROM ver"
+RESOLVED_VERSIONS = VERSIONS_WITH + "\nSELECT * FROM res"
+RESTATED_MONTH = VERSIONS_WITH + "\nSELECT * FROM res WHERE bill_month = '2017-11'"
+
+OPEN_MONTHS_REFRESH = VERSIONS_WITH + """,
+vis AS (SELECT * FROM files WHERE delivered_at <= TIMESTAMP '2017-12-21 06:00:00'),
+endm AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM vis WHERE bill_month = '2017-12') THEN '2017-12' ELSE '2017-11' END
+         AS m),
+endf AS (
+  SELECT arg_max(file_id, (delivered_at, file_id)) AS file_id FROM vis
+  WHERE bill_month = (SELECT m FROM endm) GROUP BY file_name),
+scope AS (
+  SELECT m FROM endm
+  UNION ALL
+  SELECT strftime(CAST((SELECT m FROM endm) || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+  WHERE NOT EXISTS (SELECT 1 FROM endf)
+     OR EXISTS (SELECT 1 FROM bill_items i JOIN endf ON i.file_id = endf.file_id WHERE i.invoice_id = 'Estimated'))
+SELECT * FROM res WHERE bill_month IN (SELECT m FROM scope)"""
+
+MERGED_FINAL_BILLS = VERSIONS_WITH + """,
+fin AS (
+  SELECT arg_max(file_id, (delivered_at, file_id)) AS file_id FROM fl
+  WHERE NOT is_estimated AND bill_month BETWEEN '2016-01' AND '2017-12'
+  GROUP BY payer_account_id, bill_month)
+SELECT * FROM ver WHERE file_id IN (SELECT file_id FROM fin)"""
+
+LATEST_STOP_MARKER = VERSIONS_WITH + """
+SELECT min(payer_account_id) AS payer_account_id, bill_stop FROM res
+WHERE bill_stop = (SELECT max(bill_stop) FROM res) GROUP BY bill_stop"""
+
+ESTIMATE_FINAL_DELTA = VERSIONS_WITH + f""",
+pairs AS (
+  SELECT payer_account_id, bill_month,
+    arg_max(file_id, (delivered_at, file_id)) FILTER (WHERE is_estimated) AS est_id,
+    arg_max(file_id, (delivered_at, file_id)) FILTER (WHERE NOT is_estimated) AS fin_id
+  FROM fl GROUP BY payer_account_id, bill_month
+  HAVING bool_or(is_estimated) AND bool_or(NOT is_estimated)),
+e AS (SELECT payer_account_id, bill_month, project, {_sum('total_cost')} AS c FROM ver
+      WHERE file_id IN (SELECT est_id FROM pairs) GROUP BY ALL),
+f AS (SELECT payer_account_id, bill_month, project, {_sum('total_cost')} AS c FROM ver
+      WHERE file_id IN (SELECT fin_id FROM pairs) GROUP BY ALL)
+SELECT coalesce(e.payer_account_id, f.payer_account_id) AS payer_account_id,
+  coalesce(e.bill_month, f.bill_month) AS bill_month,
+  CASE WHEN e.payer_account_id IS NOT NULL THEN e.project ELSE f.project END AS project,
+  coalesce(e.c, 0.0) AS estimated_cost, coalesce(f.c, 0.0) AS final_cost,
+  coalesce(f.c, 0.0) - coalesce(e.c, 0.0) AS delta
+FROM e FULL OUTER JOIN f ON e.payer_account_id = f.payer_account_id AND e.bill_month = f.bill_month
+  AND e.project IS NOT DISTINCT FROM f.project"""
+
+MONTH_OVER_MONTH = VERSIONS_WITH + f""",
+mc AS (SELECT project, bill_month, {_sum('total_cost')} AS cost FROM res GROUP BY project, bill_month)
+SELECT a.project, a.bill_month, a.cost, b.cost AS prev_cost, a.cost - b.cost AS change,
+  CASE WHEN b.cost <> 0 THEN (a.cost - b.cost) / b.cost END AS change_ratio
+FROM mc a LEFT JOIN mc b ON a.project IS NOT DISTINCT FROM b.project
+  AND b.bill_month = strftime(CAST(a.bill_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
