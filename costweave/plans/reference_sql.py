@@ -592,3 +592,87 @@ SELECT a.project, a.bill_month, a.cost, b.cost AS prev_cost, a.cost - b.cost AS
   CASE WHEN b.cost <> 0 THEN (a.cost - b.cost) / b.cost END AS change_ratio
 FROM mc a LEFT JOIN mc b ON a.project IS NOT DISTINCT FROM b.project
   AND b.bill_month = strftime(CAST(a.bill_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+# --- streams, exports and other bill reports -------------------------------------------------
+
+MONTH_TO_DATE_COST = NORMALIZED_WITH + f"""
+SELECT payer_account_id, bill_month, linked_account_id, {_sum('unblended_cost')} AS unblended_cost,
+  {_sum('blended_cost')} AS blended_cost, count(*) AS line_count, max(usage_start) AS last_usage_start
+FROM nb WHERE line_seq < 1099511627776 GROUP BY payer_account_id, bill_month, linked_account_id"""
+
+HOURLY_PRODUCT_COST = NORMALIZED_WITH + f"""
+SELECT date_trunc('hour', usage_start) AS usage_hour, product_name, {_sum('unblended_cost')} AS unblended_cost,
+  count(*) AS line_count
+FROM nb WHERE line_seq < 1099511627776 AND usage_start IS NOT NULL GROUP BY 1, 2"""
+
+EXPORTED_MONTHS = ALLOCATED_WITH + f"""
+SELECT bill_month, count(*) AS rows_written, {_sum('total_cost')} AS total_cost FROM al GROUP BY bill_month"""
+
+APPENDED_EXPORT_ROWS = ALLOCATED_WITH + """
+SELECT * EXCLUDE (bill_month, file_id, line_no, line_seq) FROM al"""
+
+STACKED_COST_TAGS = TRACED_WITH + "," + COST_TAG_CTE + """,
+mp AS (
+  SELECT d.payer_account_id, d.bill_month, d.project, ctm.t.g AS project_group, ctm.t.d AS cost_division
+  FROM (SELECT DISTINCT payer_account_id, bill_month, project FROM tr WHERE project IS NOT NULL) d
+  LEFT JOIN ctm ON ctm.project = d.project)
+SELECT payer_account_id, bill_month, 'month' AS source, project, project_group, cost_division FROM mp
+UNION ALL
+SELECT b.payer_account_id, b.bill_month, 'master', c.project, c.project_group, c.cost_division
+FROM (SELECT DISTINCT payer_account_id, bill_month FROM mp) b, cost_tags c"""
+
+ACCOUNT_COST_ANOMALIES = NORMALIZED_WITH + f""",
+daily AS (
+  SELECT CAST(usage_start AS DATE) AS usage_date, linked_account_id, {_sum('unblended_cost')} AS cost
+  FROM nb WHERE usage_start IS NOT NULL GROUP BY 1, 2),
+st AS (
+  SELECT usage_date, linked_account_id, cost,
+    avg(cost) OVER w AS mean, stddev_pop(cost) OVER w AS sd,
+    count(*) OVER (PARTITION BY linked_account_id ORDER BY usage_date
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS history
+  FROM daily
+  WINDOW w AS (PARTITION BY linked_account_id ORDER BY usage_date
+               RANGE BETWEEN INTERVAL 14 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT usage_date, linked_account_id, cost, mean, sd, (cost - mean) / sd AS z FROM st
+WHERE history >= 7 AND sd <> 0 AND abs((cost - mean) / sd) >= 3"""
+
+PROJECTED_MONTH_COST = ALLOCATED_WITH + f""",
+est AS (
+  SELECT c.file_id FROM cur c
+  WHERE EXISTS (SELECT 1 FROM bill_items i WHERE i.file_id = c.file_id
+                AND i.record_type IN ('LineItem', 'Rounding') AND i.invoice_id = 'Estimated')),
+pc AS (
+  SELECT payer_account_id, bill_month, project, {_sum('total_cost')} AS cost_to_date, max(bill_stop) AS bill_stop
+  FROM al WHERE file_id IN (SELECT file_id FROM est) GROUP BY payer_account_id, bill_month, project),
+hrs AS (
+  SELECT pc.*,
+    (epoch_us(bill_stop) - epoch_us(CAST(bill_month || '-01' AS TIMESTAMP))) / 3600000000.0 AS elapsed_hours,
+    (epoch_us(CAST(bill_month || '-01' AS TIMESTAMP) + INTERVAL 1 MONTH)
+     - epoch_us(CAST(bill_month || '-01' AS TIMESTAMP))) / 3600000000.0 AS month_hours
+  FROM pc)
+SELECT payer_account_id, bill_month, project, cost_to_date, elapsed_hours, month_hours,
+  CASE WHEN elapsed_hours > 0 THEN cost_to_date * month_hours / elapsed_hours END AS projected_cost
+FROM hrs"""
+
+_ITEM_CONTENT = ("file_id, invoice_id, payer_account_id, linked_account_id, record_type, record_id, product_name, "
+                 "rate_id, subscription_id, pricing_plan_id, usage_type, operation, availability_zone, "
+                 "reserved_instance, item_description, usage_start_date, usage_end_date, usage_quantity, "
+                 "blended_rate, blended_cost, unblended_rate, unblended_cost, resource_id, user_project, user_name, "
+                 "user_bill, user_billtag, user_division, user_customer")
+
+LINE_CHECK_FAILURES = f"""
+WITH files AS (
+  SELECT *, regexp_extract(file_name, '(\\d{{4}}-\\d{{2}})\\.csv(\\.zip)?$', 1) AS bill_month FROM bill_files),
+li AS (
+  SELECT i.*, {_ts('i.usage_start_date')} AS s, {_ts('i.usage_end_date')} AS e, f.bill_month
+  FROM bill_items i LEFT JOIN files f ON f.file_id = i.file_id),
+rep AS (
+  SELECT file_id, line_no FROM (
+    SELECT file_id, line_no, min(line_no) OVER (PARTITION BY {_ITEM_CONTENT}) AS first
+    FROM bill_items) WHERE line_no > first)
+SELECT file_id, line_no, 'bad_date' AS "check" FROM li WHERE record_type = 'LineItem' AND (s IS NULL OR e IS NULL)
+UNION ALL SELECT file_id, line_no, 'end_before_start' FROM li WHERE record_type = 'LineItem' AND e < s
+UNION ALL SELECT file_id, line_no, 'no_cost' FROM li WHERE record_type = 'LineItem' AND unblended_cost IS NULL
+UNION ALL SELECT file_id, line_no, 'early_usage' FROM li
+  WHERE record_type = 'LineItem' AND s < CAST(bill_month || '-01' AS TIMESTAMP)
+UNION ALL SELECT file_id, line_no, 'repeat' FROM rep"""
