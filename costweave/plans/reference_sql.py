@@ -676,3 +676,47 @@ UNION ALL SELECT file_id, line_no, 'no_cost' FROM li WHERE record_type = 'LineIt
 UNION ALL SELECT file_id, line_no, 'early_usage' FROM li
   WHERE record_type = 'LineItem' AND s < CAST(bill_month || '-01' AS TIMESTAMP)
 UNION ALL SELECT file_id, line_no, 'repeat' FROM rep"""
+
+LINKED_RESOURCE_GROUPS = TRACED_WITH.replace("WITH RECURSIVE ", "WITH RECURSIVE ", 1) + f""",
+e0 AS (
+  SELECT volume_id AS src, a.instance_id AS dst FROM (SELECT volume_id, unnest(attachments) AS a FROM ebs_volumes)
+  UNION SELECT public_ip, instance_id FROM elastic_ips WHERE instance_id IS NOT NULL AND instance_id <> ''
+  UNION SELECT account_id || ':' || load_balancer_name, m.instance_id
+        FROM (SELECT account_id, load_balancer_name, unnest(instances) AS m FROM load_balancers)
+  UNION SELECT resource_id, substr(resource_id, instr(resource_id, 'instance/') + 9) FROM nb
+        WHERE product_name = '{EC2}' AND contains(usage_type, 'MetricMonitorUsage')
+          AND instr(resource_id, 'instance/') > 1),
+e AS (
+  SELECT src, dst FROM e0 WHERE src IS NOT NULL AND dst IS NOT NULL
+  UNION SELECT dst, src FROM e0 WHERE src IS NOT NULL AND dst IS NOT NULL),
+nodes AS (
+  SELECT src AS n FROM e
+  UNION SELECT x.instance_id FROM (SELECT unnest(instances) AS x FROM ec2_reservations) WHERE x.instance_id IS NOT NULL),
+reach(n, r) AS (
+  SELECT n, n FROM nodes
+  UNION SELECT reach.n, e.dst FROM reach JOIN e ON e.src = reach.r)
+SELECT n AS node_id, min(r) AS group_id FROM reach GROUP BY n"""
+
+SCOPE_MONTHS = r"""
+WITH files AS (
+  SELECT *, regexp_extract(file_name, '(\d{4}-\d{2})\.csv(\.zip)?$', 1) AS bill_month FROM bill_files
+  WHERE delivered_at <= TIMESTAMP '2017-12-21 06:00:00'),
+endm AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM files WHERE bill_month = '2017-12') THEN '2017-12' ELSE '2017-11' END
+         AS m),
+endf AS (
+  SELECT arg_max(file_id, (delivered_at, file_id)) AS file_id FROM files
+  WHERE bill_month = (SELECT m FROM endm) GROUP BY file_name),
+openm AS (
+  SELECT m FROM endm
+  UNION ALL
+  SELECT strftime(CAST((SELECT m FROM endm) || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+  WHERE NOT EXISTS (SELECT 1 FROM endf)
+     OR EXISTS (SELECT 1 FROM bill_items i JOIN endf ON i.file_id = endf.file_id WHERE i.invoice_id = 'Estimated'))
+SELECT 'latest' AS scope, '2017-12' AS bill_month
+UNION ALL SELECT 'last', '2017-11'
+UNION ALL SELECT 'all', strftime(d, '%Y-%m') FROM generate_series(DATE '2016-01-01', DATE '2017-12-01', INTERVAL 1 MONTH) t(d)
+UNION ALL SELECT 'open', m FROM openm
+UNION ALL SELECT '2017-10..2017-12', strftime(d, '%Y-%m')
+          FROM generate_series(DATE '2017-10-01', DATE '2017-12-01', INTERVAL 1 MONTH) t(d)
+UNION ALL SELECT 'trailing 2', strftime(d, '%Y-%m')
+          FROM generate_series(DATE '2017-10-01', DATE '2017-12-01', INTERVAL 1 MONTH) t(d)"""

@@ -1,6 +1,5 @@
 """Zipped bill archives and inventory JSON round trips, on small files the test builds."""
 
-import io
 import tempfile
 import zipfile
 
