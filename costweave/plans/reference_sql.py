@@ -720,3 +720,34 @@ UNION ALL SELECT '2017-10..2017-12', strftime(d, '%Y-%m')
           FROM generate_series(DATE '2017-10-01', DATE '2017-12-01', INTERVAL 1 MONTH) t(d)
 UNION ALL SELECT 'trailing 2', strftime(d, '%Y-%m')
           FROM generate_series(DATE '2017-10-01', DATE '2017-12-01', INTERVAL 1 MONTH) t(d)"""
+
+_INVENTORY_INSTANCES = """
+inv AS (
+  SELECT DISTINCT ON (x.instance_id) owner_id AS account_id, x.instance_id AS instance_id,
+    x.instance_type AS instance_type, x.state.name AS state,
+    list_filter(x.tags, lambda t: t.key = 'Project')[-1].value AS tag_project
+  FROM (SELECT owner_id, unnest(instances) AS x FROM ec2_reservations)
+  WHERE x.instance_id IS NOT NULL ORDER BY x.instance_id, owner_id)"""
+
+INSTANCE_BILL_TAG_MISMATCH = TRACED_WITH + "," + _INVENTORY_INSTANCES + """,
+lm AS (
+  SELECT resource_id, max(bill_month) AS bill_month FROM tr
+  WHERE resource_id IN (SELECT instance_id FROM inv) GROUP BY resource_id),
+bp AS (
+  SELECT lm.resource_id, lm.bill_month,
+    arg_min(tr.project, (tr.payer_account_id, tr.line_seq)) FILTER (WHERE tr.project IS NOT NULL) AS bill_project
+  FROM lm JOIN tr ON tr.resource_id = lm.resource_id AND tr.bill_month = lm.bill_month
+  GROUP BY lm.resource_id, lm.bill_month)
+SELECT inv.account_id, inv.instance_id, inv.tag_project, bp.bill_project, bp.bill_month
+FROM inv JOIN bp ON bp.resource_id = inv.instance_id
+WHERE inv.tag_project IS DISTINCT FROM bp.bill_project"""
+
+UNTAGGED_INSTANCE_COST = ALLOCATED_WITH + "," + _INVENTORY_INSTANCES + f""",
+latest AS (SELECT max(bill_month) AS m FROM al),
+cost AS (
+  SELECT resource_id, {_sum('adjusted_cost')} AS c FROM al
+  WHERE bill_month = (SELECT m FROM latest) GROUP BY resource_id)
+SELECT inv.account_id, inv.instance_id, inv.instance_type, (SELECT m FROM latest) AS bill_month,
+  coalesce(cost.c, 0.0) AS month_cost
+FROM inv LEFT JOIN cost ON cost.resource_id = inv.instance_id
+WHERE inv.state = 'running' AND (inv.tag_project IS NULL OR inv.tag_project = '')"""
