@@ -83,3 +83,33 @@ def publish_scope(spark: SparkSession, resolved: DataFrame, months: list[str], h
 def export_history_csv(df: DataFrame, path: str) -> None:
     """A headed CSV dataset with minimal quoting (one part per task, each with the header)."""
     write_quoted_csv(df, path, minimal_quoting=True)
+
+
+def delete_where(spark: SparkSession, path: str, schema, predicate, staging: str) -> int:
+    """Delete the rows matching ``predicate`` (a Column) from the month-partitioned table at ``path``.
+
+    Only months holding a matching row are rewritten: their surviving rows are
+    staged under ``staging`` first and then swapped in with dynamic partition
+    overwrite. A NULL predicate keeps the row. Returns the number of months
+    rewritten. A month whose rows all match keeps its old partition (a dynamic
+    overwrite with no rows for a month leaves it), so such months are
+    reported by ``emptied_months`` for the caller to drop.
+    """
+    table = read_history(spark, path, schema)
+    hit = F.coalesce(predicate, F.lit(False))
+    months = [r.bill_month for r in table.where(hit).select("bill_month").distinct().collect()]
+    if not months:
+        return 0
+    kept = table.where(F.col("bill_month").isin(*months) & ~hit)
+    kept.write.mode("overwrite").partitionBy("bill_month").parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*VERSION_COLUMNS)
+    replace_months(staged, path)
+    return len(months)
+
+
+def emptied_months(spark: SparkSession, path: str, schema, predicate) -> list[str]:
+    """Months in which every row matches ``predicate``."""
+    table = read_history(spark, path, schema)
+    hit = F.coalesce(predicate, F.lit(False))
+    per_month = table.groupBy("bill_month").agg(F.bool_and(hit).alias("all_hit"))
+    return [r.bill_month for r in per_month.where("all_hit").collect()]
