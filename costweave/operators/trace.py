@@ -54,7 +54,8 @@ def first_tags(bill: DataFrame) -> DataFrame:
     """
     return (bill.where(F.col("resource_id").isNotNull())
             .groupBy(*RESOURCE_KEY)
-            .agg(first_project(F.col("project"), F.col("line_seq")).alias("first_own")))
+            .agg(first_project(F.col("project"), F.col("line_seq")).alias("first_own"),
+                 F.count(F.lit(1)).alias("lines")))
 
 
 def usable_overrides(overrides: DataFrame, tokens=NA_TOKENS) -> DataFrame:
@@ -87,7 +88,7 @@ def resource_months(bill: DataFrame, overrides: DataFrame | None, seed: DataFram
     """
     tags = first_tags(bill).withColumn("is_seed", F.lit(False))
     if seed is not None and upto >= FROM_NEXT_MONTH:
-        extra = (seed.select(*RESOURCE_KEY, F.col("seed").alias("first_own"))
+        extra = (seed.select(*RESOURCE_KEY, F.col("seed").alias("first_own"), F.lit(0).cast("bigint").alias("lines"))
                  .withColumn("is_seed", F.lit(True)))
         # A seed month already present in the bill is recomputed, not seeded.
         extra = extra.join(tags.select(*RESOURCE_KEY), RESOURCE_KEY, "left_anti")
@@ -99,7 +100,7 @@ def resource_months(bill: DataFrame, overrides: DataFrame | None, seed: DataFram
 
     if upto < FROM_NEXT_MONTH:
         fill = F.coalesce(F.col("first_own"), F.col("override"))
-        return tags.where(~F.col("is_seed")).select(*RESOURCE_KEY, "first_own", fill.alias("fill"))
+        return tags.where(~F.col("is_seed")).select(*RESOURCE_KEY, "first_own", "lines", fill.alias("fill"))
 
     # Gaps and islands: consecutive months of a resource share an island id.
     by_resource = Window.partitionBy("payer_account_id", "resource_id").orderBy("m")
@@ -109,7 +110,7 @@ def resource_months(bill: DataFrame, overrides: DataFrame | None, seed: DataFram
                        .orderBy("m").rowsBetween(Window.currentRow, Window.unboundedFollowing))
     carried = F.first("first_own", ignorenulls=True).over(later_in_island)
     fill = F.coalesce(F.col("first_own"), F.col("override"), carried)
-    return (island.select(*RESOURCE_KEY, "first_own", "is_seed", fill.alias("fill"))
+    return (island.select(*RESOURCE_KEY, "first_own", "lines", "is_seed", fill.alias("fill"))
             .where(~F.col("is_seed")).drop("is_seed"))
 
 
@@ -147,13 +148,44 @@ def _join_key(bill: DataFrame) -> Column:
     return F.coalesce(F.col("resource_id"), salt)
 
 
-def apply_fill(bill: DataFrame, table: DataFrame, monitoring: bool = False) -> DataFrame:
-    """Fill each line's missing project from the repair table; optionally re-charge monitoring lines."""
+# A resource with more lines than this in one bill is hot: its lines are split
+# over SALT_BUCKETS join keys. Hot keys number at most lines / HOT_LINES, so
+# their list is small enough to broadcast whatever the bill size.
+HOT_LINES = 5_000_000
+SALT_BUCKETS = 64
+
+
+def apply_fill(bill: DataFrame, table: DataFrame, monitoring: bool = False, broadcast: bool = False,
+               hot_lines: int | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Fill each line's missing project from the repair table; optionally re-charge monitoring lines.
+
+    ``broadcast`` ships the repair table to every task (the caller has checked
+    its size), so the bill is not shuffled at all. Otherwise the join shuffles
+    on (payer, month, resource); when ``hot_lines`` is given, resources with
+    more lines than that in a bill are salted: their lines spread over
+    ``buckets`` keys and their repair row is repeated once per bucket, so a
+    resource holding a third of the bill still spreads over many tasks.
+    """
     cols = bill.columns
     keyed = bill.withColumn("_rkey", _join_key(bill))
     right = table.select(*BILL_KEY, F.col("resource_id").alias("_rkey"), "fill",
                          *(["instance_fill"] if monitoring else []))
-    joined = keyed.join(right, [*BILL_KEY, "_rkey"], "left")
+    if broadcast:
+        joined = keyed.join(F.broadcast(right), [*BILL_KEY, "_rkey"], "left")
+    elif hot_lines is not None:
+        hot = (table.where(F.col("lines") > hot_lines)
+               .select(*BILL_KEY, F.col("resource_id").alias("_rkey"), F.lit(True).alias("_hot")))
+        salted = (keyed.join(F.broadcast(hot), [*BILL_KEY, "_rkey"], "left")
+                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.col("line_seq"), F.lit(buckets)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot"))
+        spread = (right.join(F.broadcast(hot), [*BILL_KEY, "_rkey"], "left")
+                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                                 .otherwise(F.array(F.lit(0)))))
+                  .drop("_hot"))
+        joined = salted.join(spread, [*BILL_KEY, "_rkey", "_salt"], "left")
+    else:
+        joined = keyed.join(right, [*BILL_KEY, "_rkey"], "left")
     project = F.coalesce(F.col("project"), F.col("fill"))
     if monitoring:
         charge = is_monitoring(F.col("product_name"), F.col("usage_type"), F.col("resource_id"))

@@ -20,6 +20,11 @@ from costweave.session import stash
 from costweave.sources import tables
 
 
+# Repair tables up to this many rows (one per payer, month and resource, a few
+# tens of bytes each) are broadcast; larger ones are shuffle-joined with salting.
+BROADCAST_ROWS = 2_000_000
+
+
 class BillStages:
     """The bill tables of folder ``base`` and the bill at each processing stage."""
 
@@ -92,15 +97,28 @@ class BillStages:
         table = trace.with_instance_fill(trace.resource_months(self.normalized, self.overrides, seed))
         return self._keep(table, "repair_table")
 
+    @cached_property
+    def repair_plan(self) -> dict:
+        """How to join the repair table: broadcast when its row count is within the limit, else salted.
+
+        The count runs on the stored (small) table, so it is a cheap, exact size check.
+        """
+        if not self.materialize:
+            return {}
+        rows = self.repair_table.count()
+        if rows <= BROADCAST_ROWS:
+            return {"broadcast": True}
+        return {"hot_lines": trace.HOT_LINES}
+
     @cached_property
     def traced(self) -> DataFrame:
         """The normalised bill with missing projects repaired (rules 1 to 4)."""
-        return trace.apply_fill(self.normalized, self.repair_table)
+        return trace.apply_fill(self.normalized, self.repair_table, **self.repair_plan)
 
     @cached_property
     def monitored(self) -> DataFrame:
         """The traced bill with monitoring lines charged to their instance's project."""
-        return trace.apply_fill(self.normalized, self.repair_table, monitoring=True)
+        return trace.apply_fill(self.normalized, self.repair_table, monitoring=True, **self.repair_plan)
 
     @cached_property
     def classes(self) -> DataFrame:

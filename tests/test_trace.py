@@ -95,3 +95,17 @@ def test_row_count_and_existing_tags_kept(spark, data_dir):
     joined = norm.join(traced, ["file_id", "line_no"])
     assert traced.count() == norm.count() == joined.count()
     assert joined.where("raw IS NOT NULL AND raw <> project").count() == 0
+
+
+def test_salted_join_matches_plain_join(spark):
+    # A hot resource (most lines) and a few cold ones; salting must not change any project.
+    lines = [("2024-01", "hot", None)] * 40 + [("2024-01", "hot", "h")] + [("2024-01", "cold", None),
+                                                                          ("2024-01", "cold", "c"),
+                                                                          ("2024-01", None, None)]
+    bill = _bill(spark, lines)
+    table = trace.resource_months(bill, None)
+    plain = _projects(trace.apply_fill(bill, table))
+    salted = _projects(trace.apply_fill(bill, table, hot_lines=10, buckets=4))
+    broadcast = _projects(trace.apply_fill(bill, table, broadcast=True))
+    assert plain == salted == broadcast
+    assert set(plain[i] for i in range(41)) == {"h"}
