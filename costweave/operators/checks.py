@@ -6,7 +6,7 @@ set aside in a quarantine table while the bill itself stays unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions.timefmt import month_start, parse_usage_ts
@@ -21,15 +21,26 @@ def line_checks(items: DataFrame, files: DataFrame) -> DataFrame:
     LineItem rows: unparseable dates, end before start, missing cost, usage
     starting before the file's bill month. Every row: an exact repeat of an
     earlier line of the same file (all columns but ``line_no`` equal, NULLs
-    equal); the first copy is never reported. Repeats are found with a window
-    over all columns, so only identical rows share a partition.
+    equal); the first copy is never reported.
+
+    Repeats are found without a window over the content: a window would put a
+    large group of copies into one task. Instead the content groups are
+    aggregated (partial per task, so copies combine before the shuffle), only
+    groups seen more than once are kept, and lines meet those groups in a
+    NULL-safe join that adaptive execution can split when one group is hot.
     """
     start = parse_usage_ts(F.col("usage_start_date"))
     end = parse_usage_ts(F.col("usage_end_date"))
     content = [c for c in items.columns if c != "line_no"]
-    first_copy = F.min("line_no").over(Window.partitionBy(*content))
+    repeated = (items.groupBy(*content).agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*[F.col(c).alias(f"_g_{c}") for c in content], "_first"))
+    same = None
+    for c in content:
+        test = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        same = test if same is None else same & test
     lines = (items.join(files.select("file_id", "bill_month"), "file_id", "left")
-             .withColumn("_first", first_copy))
+             .join(repeated, same, "left")
+             .withColumn("_first", F.coalesce(F.col("_first"), F.col("line_no"))))
     is_item = F.col("record_type") == "LineItem"
     checks = F.array(
         F.when(is_item & (start.isNull() | end.isNull()), F.lit(BAD_DATE)),
