@@ -168,8 +168,14 @@ class BillStages:
     def versions(self) -> DataFrame:
         """Every delivery allocated as if current, flagged estimated or final."""
         from costweave.operators.versions import VERSION_KEY
-        traced = self._keep(trace.trace_versions(self.all_versions_normalized, self.repair_table,
-                                                 self.overrides), "versions_traced")
+        current = self.repair_table.select(*trace.RESOURCE_KEY, "fill")
+        if self.seed is not None:
+            # Rule 4 of the scope's last month reads the stored traced month after the scope.
+            seeded = trace.seed_tags(self.seed).select(*trace.RESOURCE_KEY, F.col("seed").alias("fill"))
+            current = current.unionByName(seeded.join(current.select(*trace.RESOURCE_KEY),
+                                                      trace.RESOURCE_KEY, "left_anti"))
+        traced = self._keep(trace.trace_versions(self.all_versions_normalized, current, self.overrides),
+                            "versions_traced")
         allocated = A.allocate(traced, self.cost_tags, key=VERSION_KEY, classes=self.classes)
         flags = self.estimated_flags.select("file_id", "is_estimated")
         from costweave.schemas import VERSION_COLUMNS

@@ -31,3 +31,16 @@ def test_publish_delete_and_marker(spark, data_dir):
     remaining = after.where(~F.col("bill_month").isin(*emptied)) if emptied else after
     assert remaining.where(F.col("is_estimated")).count() == 0
     assert rewritten >= (1 if estimated else 0)
+
+
+def test_partial_refresh_is_seeded_from_stored_traced_month(spark, data_dir):
+    from costweave.plans.refresh import billing_refresh
+    from costweave.session import scratch_path
+    base = f"{data_dir}/sf0.01"
+    warehouse = scratch_path(spark, "warehouse")
+    cols = ["file_id", "line_no", "project", "total_cost"]
+    full = billing_refresh(spark, base, warehouse, scope="all")
+    want = sorted(map(tuple, full.where(F.col("bill_month") == "2017-09").select(*cols).collect()))
+    partial = billing_refresh(spark, base, warehouse, scope="2017-09..2017-09")
+    got = sorted(map(tuple, partial.where(F.col("bill_month") == "2017-09").select(*cols).collect()))
+    assert got == want and got
