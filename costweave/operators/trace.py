@@ -155,6 +155,34 @@ HOT_LINES = 5_000_000
 SALT_BUCKETS = 64
 
 
+def lookup_join(lines: DataFrame, table: DataFrame, keys: list[str], broadcast: bool = False,
+                hot_lines: int | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left-join per-key rows of ``table`` (with a ``lines`` count per key) onto ``lines``.
+
+    ``broadcast`` ships the table to every task (the caller has checked its
+    size), so the lines are not shuffled. Otherwise the join shuffles on the
+    keys; when ``hot_lines`` is given, keys with more lines than that are
+    salted: their lines spread over ``buckets`` join keys by ``line_seq`` and
+    their table row is repeated once per bucket, so a key holding a third of
+    all lines still spreads over many tasks. Only the (bounded) list of hot
+    keys is broadcast.
+    """
+    if broadcast:
+        return lines.join(F.broadcast(table.drop("lines")), keys, "left")
+    if hot_lines is None:
+        return lines.join(table.drop("lines"), keys, "left")
+    hot = table.where(F.col("lines") > hot_lines).select(*keys, F.lit(True).alias("_hot"))
+    salted = (lines.join(F.broadcast(hot), keys, "left")
+              .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.col("line_seq"), F.lit(buckets)))
+                          .otherwise(F.lit(0)).cast("int"))
+              .drop("_hot"))
+    spread = (table.drop("lines").join(F.broadcast(hot), keys, "left")
+              .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                             .otherwise(F.array(F.lit(0)))))
+              .drop("_hot"))
+    return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")
+
+
 def apply_fill(bill: DataFrame, table: DataFrame, monitoring: bool = False, broadcast: bool = False,
                hot_lines: int | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Fill each line's missing project from the repair table; optionally re-charge monitoring lines.
@@ -168,24 +196,9 @@ def apply_fill(bill: DataFrame, table: DataFrame, monitoring: bool = False, broa
     """
     cols = bill.columns
     keyed = bill.withColumn("_rkey", _join_key(bill))
-    right = table.select(*BILL_KEY, F.col("resource_id").alias("_rkey"), "fill",
+    right = table.select(*BILL_KEY, F.col("resource_id").alias("_rkey"), "fill", "lines",
                          *(["instance_fill"] if monitoring else []))
-    if broadcast:
-        joined = keyed.join(F.broadcast(right), [*BILL_KEY, "_rkey"], "left")
-    elif hot_lines is not None:
-        hot = (table.where(F.col("lines") > hot_lines)
-               .select(*BILL_KEY, F.col("resource_id").alias("_rkey"), F.lit(True).alias("_hot")))
-        salted = (keyed.join(F.broadcast(hot), [*BILL_KEY, "_rkey"], "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.col("line_seq"), F.lit(buckets)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot"))
-        spread = (right.join(F.broadcast(hot), [*BILL_KEY, "_rkey"], "left")
-                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                                 .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot"))
-        joined = salted.join(spread, [*BILL_KEY, "_rkey", "_salt"], "left")
-    else:
-        joined = keyed.join(right, [*BILL_KEY, "_rkey"], "left")
+    joined = lookup_join(keyed, right, [*BILL_KEY, "_rkey"], broadcast, hot_lines, buckets)
     project = F.coalesce(F.col("project"), F.col("fill"))
     if monitoring:
         charge = is_monitoring(F.col("product_name"), F.col("usage_type"), F.col("resource_id"))
@@ -218,7 +231,8 @@ def tag_monitoring_usage(traced: DataFrame) -> DataFrame:
     return apply_fill(traced, table, monitoring=True)
 
 
-def trace_versions(deliveries: DataFrame, current_table: DataFrame, overrides: DataFrame | None) -> DataFrame:
+def trace_versions(deliveries: DataFrame, current_table: DataFrame, overrides: DataFrame | None,
+                   hot_lines: int | None = HOT_LINES) -> DataFrame:
     """Repair every delivery of a bill as if it were the current one.
 
     ``deliveries`` holds normalised lines of any delivery (``file_id`` tells
@@ -228,7 +242,8 @@ def trace_versions(deliveries: DataFrame, current_table: DataFrame, overrides: D
     """
     key = ["file_id", *RESOURCE_KEY]
     own = (deliveries.where(F.col("resource_id").isNotNull()).groupBy(*key)
-           .agg(first_project(F.col("project"), F.col("line_seq")).alias("first_own")))
+           .agg(first_project(F.col("project"), F.col("line_seq")).alias("first_own"),
+                F.count(F.lit(1)).alias("lines")))
     nxt = current_table.select(
         "payer_account_id", add_months_key(F.col("bill_month"), -1).alias("bill_month"),
         "resource_id", F.col("fill").alias("next_fill"))
@@ -237,7 +252,7 @@ def trace_versions(deliveries: DataFrame, current_table: DataFrame, overrides: D
         table = table.join(usable_overrides(overrides), "resource_id", "left")
     else:
         table = table.withColumn("override", F.lit(None).cast("string"))
-    table = table.select(*key, F.coalesce("first_own", "override", "next_fill").alias("fill"))
+    table = table.select(*key, "lines", F.coalesce("first_own", "override", "next_fill").alias("fill"))
 
     named = (table.where(F.instr("resource_id", INSTANCE_MARKER) > 1)
              .select("file_id", "resource_id", watched_instance(F.col("resource_id")).alias("instance_id")))
@@ -249,8 +264,8 @@ def trace_versions(deliveries: DataFrame, current_table: DataFrame, overrides: D
 
     cols = deliveries.columns
     keyed = deliveries.withColumn("_rkey", _join_key(deliveries))
-    right = table.select("file_id", F.col("resource_id").alias("_rkey"), "fill", "instance_fill")
-    joined = keyed.join(right, ["file_id", "_rkey"], "left")
+    right = table.select("file_id", F.col("resource_id").alias("_rkey"), "fill", "instance_fill", "lines")
+    joined = lookup_join(keyed, right, ["file_id", "_rkey"], hot_lines=hot_lines)
     charge = is_monitoring(F.col("product_name"), F.col("usage_type"), F.col("resource_id"))
     project = F.coalesce(F.col("project"), F.col("fill"))
     project = F.when(charge & F.col("instance_fill").isNotNull(), F.col("instance_fill")).otherwise(project)

@@ -109,3 +109,13 @@ def test_salted_join_matches_plain_join(spark):
     broadcast = _projects(trace.apply_fill(bill, table, broadcast=True))
     assert plain == salted == broadcast
     assert set(plain[i] for i in range(41)) == {"h"}
+
+
+def test_version_tracing_salted_equals_plain(spark, data_dir):
+    from costweave.plans.inputs import BillStages
+    stages = BillStages(spark, f"{data_dir}/sf0.001")
+    current = stages.repair_table.select(*trace.RESOURCE_KEY, "fill")
+    cols = ["file_id", "line_no", "project"]
+    plain = trace.trace_versions(stages.all_versions_normalized, current, stages.overrides, hot_lines=None)
+    salted = trace.trace_versions(stages.all_versions_normalized, current, stages.overrides, hot_lines=2)
+    assert sorted(map(tuple, plain.select(*cols).collect())) == sorted(map(tuple, salted.select(*cols).collect()))
