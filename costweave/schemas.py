@@ -82,7 +82,10 @@ USER_TAGS = [
 DEFAULT_PROJECT = "shared-services"
 
 
+SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType(),
+               "timestamp_ntz": T.TimestampNTZType()}
+
+
 def published_schema() -> T.StructType:
     """Declared schema of an exported allocated bill, by provider column name."""
-    return T.StructType([T.StructField(name, T._parse_datatype_string(kind), True)
-                         for name, _, kind in ALLOCATED_PUBLISHED])
+    return T.StructType([T.StructField(name, SPARK_TYPES[kind], True) for name, _, kind in ALLOCATED_PUBLISHED])
