@@ -18,19 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A scan splits at Parquet row groups, so a small input can come back as one
-    or two partitions and leave the other cores idle through every narrow
-    stage that follows. Only then is it spread round-robin; a large input
-    already has at least one partition per core and is left as it is, so the
-    extra shuffle is bounded by a few row groups.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def bill_files(spark: SparkSession, base: str) -> DataFrame:
     """Delivered bill files with their ``bill_month`` parsed from the file name."""
     return read_table(spark, base, "bill_files").withColumn("bill_month", month_of_file(F.col("file_name")))
