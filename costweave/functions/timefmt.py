@@ -60,3 +60,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hours_between(start: Column, end: Column) -> Column:
     """Hours (with fraction) from ``start`` to ``end``."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

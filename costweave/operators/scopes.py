@@ -14,6 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costweave.functions.timefmt import ntz_literal
 from costweave.operators.versions import ESTIMATED_INVOICE
 
 EARLIEST_MONTH = "2006-01"
@@ -66,7 +67,7 @@ def open_scope(files: DataFrame, items: DataFrame, as_of: dt.datetime) -> list[s
     keys, so collecting it is bounded.
     """
     now = _month(as_of.date())
-    visible = files.where(F.col("delivered_at") <= F.lit(as_of))
+    visible = files.where(F.col("delivered_at") <= ntz_literal(as_of))
     arrived = visible.where(F.col("bill_month") == now).limit(1).count() > 0
     end = now if arrived else _shift(now, -1)
     latest = (visible.where(F.col("bill_month") == end).groupBy("file_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.functions.money import exact_sum
+from costweave.functions.timefmt import ntz_literal
 from costweave.operators import reports, scopes
 from costweave.operators import versions as V
 from costweave.plans import history as H
@@ -105,7 +106,7 @@ def scan_month_scope(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFA
 def missing_bill_months(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFAULT_AS_OF) -> DataFrame:
     """Per payer and month: missing, estimated or final, as of a reference time."""
     stages = BillStages(spark, base)
-    visible = stages.files.where(F.col("delivered_at") <= F.lit(as_of))
+    visible = stages.files.where(F.col("delivered_at") <= ntz_literal(as_of))
     latest = (visible.groupBy("payer_account_id", "bill_month")
               .agg(F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id"),
                    F.max("delivered_at").alias("latest_delivered_at")))

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costweave.functions.timefmt import ntz_literal
 from costweave.operators import allocate as A
 from costweave.operators import ingest, trace
 from costweave.schemas import DEFAULT_PROJECT
@@ -53,7 +54,7 @@ class BillStages:
         """Every delivery (made by ``as_of``, of ``months``), with its bill month."""
         files = tables.bill_files(self.spark, self.base)
         if self.as_of is not None:
-            files = files.where(F.col("delivered_at") <= F.lit(self.as_of))
+            files = files.where(F.col("delivered_at") <= ntz_literal(self.as_of))
         if self.months is not None:
             files = files.where(F.col("bill_month").isin(*self.months))
         return files
