@@ -34,10 +34,8 @@ def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[dict]], s
 
 def hot_keys(df: DataFrame, key: str, share: int = 200) -> list:
     """Keys that hold more than 1/``share`` of the rows: fewer than ``share`` values, however large the table."""
-    counts = df.groupBy(key).count()
-    total = df.agg(F.count("*").alias("_total"))
-    heavy = counts.join(F.broadcast(total), F.col("count") * share > F.col("_total"))
-    return [row[0] for row in heavy.select(key).collect() if row[0] is not None]
+    heavy = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") * share > df.count())
+    return [row[0] for row in heavy.select(key).collect()]
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", copies: int = 32) -> DataFrame:
