@@ -12,7 +12,7 @@ from costweave.llm.tokenizing import PieceEncoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 ODD = ["", " ", "  a", "a ", "a\n\nb  c\t d\r\n", "it's we'll  I'd", "a  b", "a  ́b", "x\0 y", "é" * 300,
-       "<|endoftext|> a <|endoftext|>", "a\x1c b", "Σας ΣΑΣ İ", "a ̈b", "日本 語 123 45", "a\x85\nb"]
+       "<|endoftext|> a <|endoftext|>", "a\x1c b", "Σας ΣΑΣ İ", "a ̈b", "日本 語 123 45", "a\x85\nb", "Élan, ÀÇß.\nThe end!", "a.\n b", "ÿ× ÷a", "it's, don't.", "ab***\nc%%%% d.. e|", "a<|endoftext|> b.<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=FILES)
