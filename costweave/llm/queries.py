@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import exact_dedup, packing, token_files
+from costweave.llm import exact_dedup, near_dedup, packing, token_files
 from costweave.llm.tokenizing import tokenizer_file
 from costweave.session import scratch_path
 from costweave.sources.tables import read_table
@@ -28,3 +28,8 @@ def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_path(spark, "token_files")
     token_files.write_tokens(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"), 2, path)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their two-word shingles, and the document each group keeps."""
+    return near_dedup.near_duplicate_groups(read_table(spark, base, "documents"), width=2, percent=80)
