@@ -37,14 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task. Edges with a NULL end and loops are ignored.
     """
     edges = stash(edges.select("a", "b").where("a != b").distinct(), "edges")
-    before = None
     while True:
         edges = stash(_star(edges, keep_larger=True), "large_star")
         edges = stash(_star(edges, keep_larger=False), "small_star")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Done when all edges lead to centres: one edge per node, and none from a centre.
+        split = edges.groupBy("a").count().where("count > 1").select("a")
+        if split.unionByName(edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").select("a")).isEmpty():
             break
-        before = state
     # Every node but the smallest of its component is now linked to that one.
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

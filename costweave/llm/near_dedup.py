@@ -2,9 +2,10 @@
 
 Documents are compared as sets of word shingles. Minima of many universal hash
 functions form a signature; documents that agree on all minima of a band share
-a bucket. A bucket never lists all its pairs: a few of its documents at a time
-are compared with the others, linked documents become one component, and only
-documents of different components are compared again, until none are left.
+a bucket. A bucket never lists all its pairs: its documents are first compared
+with one leader, and linked documents become one component. Where buckets still
+span several components, the documents outside the largest one are compared
+with all others in blocks, and each block returns components, not pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from costweave.llm.common import map_arrow, spread_join, words
 from costweave.llm.components import connected_components
@@ -30,6 +30,9 @@ BANDS, ROWS = 50, 6
 # are compared. The estimate's standard error is at most 0.063.
 SIGNATURE = 64
 
+# Shingle hashes held by one side of a block comparison.
+BLOCK_BYTES = 4_000_000
+
 
 class WordHashes(dict):
     """64-bit hashes of words; emptied when it holds ``limit`` words."""
@@ -137,40 +140,92 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components among ``members`` (``bucket``, ``id``): ``node`` and ``component`` of all nodes with a link.
-
-    Each round, up to ``leaders`` documents of every bucket that still spans
-    several components, those of its smallest components first, are compared
-    with the bucket's documents of other components and then leave the bucket.
-    A bucket is done when the documents left in it are one component, so no
-    link is lost and the pairs compared stay near the number of documents.
+    """Components among ``members`` (``bucket``, ``id``): ``node`` and ``component`` of all nodes with a link."""
+    # First the cheap comparisons: every document with the smallest id of its buckets.
+    leaders = stash(members.groupBy("bucket").agg(F.min("id").alias("leader")), "leaders")
+    stars = stash(spread_join(members, leaders, "bucket").where("id != leader").select("bucket", "id", "leader"), "stars")
+    links = stash(similar_pairs(stars.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), sets, percent),
+                  "links")
+    labels = stash(connected_components(links), "components")
+
+    # Then the rest: buckets whose documents are not yet one component.
+    component = F.coalesce("component", "node")
+    nodes = stash(sets.select(F.col("doc_id").alias("node")).distinct().join(labels, "node", "left")
+                  .select("node", component.alias("component")), "labelled")
+    ends = (stars.join(nodes.select(F.col("node").alias("id"), F.col("component").alias("one")), "id")
+            .join(nodes.select(F.col("node").alias("leader"), F.col("component").alias("two")), "leader"))
+    unsettled = ends.groupBy("bucket").agg(F.max(F.col("one") != F.col("two")).alias("split")).where("split").select("bucket")
+    loose = spread_join(stars, unsettled, "bucket", "left_semi").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    groups = stash(connected_components(loose).select("node", F.col("component").alias("group")), "groups")
+    more = stash(block_links(groups.join(nodes, "node"), sets, percent), "block_links")
+    return connected_components(links.unionByName(more))
+
+
+def block_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of each group of candidates (``node``, ``component``, ``group``).
+
+    The documents outside a group's largest component are compared with all of
+    the group. Both sides are dealt into blocks of about ``BLOCK_BYTES``, so no
+    task holds a whole group. Each pair of blocks returns an edge from every
+    linked document to the smallest one it reaches there: no more edges than
+    documents.
     """
-    links, leaders = None, 1
-    active = members.withColumn("component", F.col("id"))
+    full = stash(grouped.join(sets.select(F.col("doc_id").alias("node"), "items"), "node"), "candidates")
+    parts = full.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum(F.length("items")).alias("bytes"))
+    sizes = parts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                       F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    dealt = spread_join(full, sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+    def in_blocks(rows, name):
+        return rows.groupBy("group", "block").agg(F.collect_list(F.struct("node", "items")).alias(name)).drop("block")
+
+    loose = in_blocks(dealt.where("component != largest"), "loose")
+    pairs = loose.join(in_blocks(dealt, "others"), "group").select("loose", "others")
+
+    def rows(batch):
+        for k in range(batch.num_rows):
+            sides = []
+            for column in (0, 1):
+                held = batch.column(column)[k].values
+                sides.append((held.field("node").to_numpy(), [np.frombuffer(i.as_buffer(), np.uint64) for i in held.field("items")]))
+            ids, low = reachable(*sides[0], *sides[1], percent)
+            yield {"a": ids, "b": low}
+    return map_arrow(pairs, rows, "a long, b long").distinct()
+
+
+def reachable(ids: np.ndarray, sets: list[np.ndarray], other_ids: np.ndarray, others: list[np.ndarray],
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compare every set with every other one; return linked ids with the smallest id each reaches."""
+    sizes, other_sizes = (np.array([len(s) for s in side], np.int64) for side in (sets, others))
+    found = np.unique(np.concatenate(sets))
+    common = np.zeros((len(sets), len(others)), np.float32)
+    # Only items on both sides count; the tables of who has which item are multiplied in slices.
+    found = found[np.isin(found, np.concatenate(others))]
+    for at in range(0, len(found), 4096):
+        part = found[at:at + 4096]
+        common += incidence(sets, part) @ incidence(others, part).T
+    linked = 100 * common >= percent * (sizes[:, None] + other_sizes[None, :] - common)
+    low, other_low = ids.copy(), other_ids.copy()
+    top = np.iinfo(np.int64).max
     while True:
-        inside = active.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        open_buckets = inside.groupBy("bucket").agg(F.count("*").alias("parts")).where("parts > 1").select("bucket")
-        active = stash(spread_join(active, open_buckets, "bucket", "left_semi"), "bucket_members")
-        if active.isEmpty():
+        before = low.sum(dtype=object) + other_low.sum(dtype=object)
+        low = np.minimum(low, np.where(linked, other_low[None, :], top).min(axis=1))
+        other_low = np.minimum(other_low, np.where(linked, low[:, None], top).min(axis=0))
+        if low.sum(dtype=object) + other_low.sum(dtype=object) == before:
             break
-        inside = active.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("n", "component"))
-        chosen = stash(inside.withColumn("_rank", rank).where(F.col("_rank") <= leaders)
-                       .select("bucket", F.col("id").alias("leader"), F.col("component").alias("own")), "leaders")
-        met = spread_join(active, chosen, "bucket").where("component != own")
-        pairs = stash(met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(),
-                      "pairs")
-        found = stash(similar_pairs(pairs, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        active = active.drop("component").join(chosen.select("bucket", F.col("leader").alias("id")), ["bucket", "id"],
-                                               "left_anti")
-        labels = stash(connected_components(links), "components")
-        active = (active.join(labels.withColumnRenamed("node", "id"), "id", "left")
-                  .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        leaders *= 8
-    if links is None:
-        return members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    return labels
+    every, smallest = np.concatenate([ids, other_ids]), np.concatenate([low, other_low])
+    moved = every != smallest
+    return every[moved], smallest[moved]
+
+
+def incidence(sets: list[np.ndarray], items: np.ndarray) -> np.ndarray:
+    """One row per set and one column per item (sorted): 1 where the set has the item."""
+    table = np.zeros((len(sets), len(items)), np.float32)
+    for row, own in zip(table, sets, strict=True):
+        own = own[np.searchsorted(own, items[0]):np.searchsorted(own, items[-1], "right")]
+        at = np.searchsorted(items, own)
+        row[at[items[at] == own]] = 1
+    return table
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
