@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import exact_dedup, near_dedup, packing, token_files
+from costweave.llm import exact_dedup, hidden_markov, mixing, near_dedup, packing, site_lines, token_files, toxicity
+from costweave.llm.common import fold
 from costweave.llm.tokenizing import tokenizer_file
 from costweave.session import scratch_path
 from costweave.sources.tables import read_table
@@ -33,3 +34,31 @@ def stored_token_ids(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles, and the document each group keeps."""
     return near_dedup.near_duplicate_groups(read_table(spark, base, "documents"), width=2, percent=80)
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probabilities of all documents under a hidden Markov model trained on six sevenths of them."""
+    documents = read_table(spark, base, "documents")
+    return hidden_markov.score_texts(documents, fold(F.col("doc_id"), 7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of all documents, from the labels of four fifths of them."""
+    documents = read_table(spark, base, "documents")
+    labels = read_table(spark, base, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    labelled = documents.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    scores = toxicity.score(documents, toxicity.train(labelled))
+    return scores.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def site_line_report(spark: SparkSession, base: str) -> DataFrame:
+    """The visible text of all pages without the lines that a large share of their site repeats."""
+    pages = read_table(spark, base, "pages")
+    text = pages.select("page_id", "url", site_lines.visible_lines(F.col("html")).alias("text"))
+    return site_lines.drop_site_lines(text)
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """A training stream over all documents in which small sources are read up to twice."""
+    return mixing.mix(read_table(spark, base, "documents"), max_repetition=2.0).select("doc_id", "source", "pass_no", "position")
