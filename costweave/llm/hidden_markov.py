@@ -246,11 +246,11 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         yield {"row": batch.column(0), "path": np.concatenate(scores), "base": np.concatenate(bases), "n": np.concatenate(sizes)}
 
     paths = map_arrow(encoded.select("row", "symbols"), rows, "row long, path double, base double, n long")
-    # Rarer words get their counts by a join: one row per text and word, not per token.
-    rare = encoded.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    tail = (rare.join(counts, "word", "left").groupBy("row")
-            .agg(F.sum("times").alias("others"), F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("seen"),
-                 F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("logs")))
+    # Rarer words get their counts by a join. Neither side has a size bound, so
+    # neither is broadcast, however small its file is.
+    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.hint("merge"), "word", "left")
+    tail = rare.groupBy("row").agg(F.count("*").alias("others"), F.count("n").alias("seen"),
+                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("logs"))
     joined = encoded.select("row", "doc_id", "held_out").join(paths, "row").join(tail, "row", "left").na.fill(0, ["others", "seen", "logs"])
     return joined.select("doc_id", "held_out", F.col("n").alias("n_tokens"), (F.col("n") - F.col("others") + F.col("seen")).alias("n_known"),
                          F.lit(size.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.col("logs")).alias("base_score"),

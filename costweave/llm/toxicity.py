@@ -120,15 +120,19 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 4, min_docu
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample_rows: int = SAMPLE_ROWS
           ) -> FactorizationMachine:
-    """Fit the model on at most ``sample_rows`` rows with label 0 or 1, drawn by the hash of their text.
+    """Fit the model on at most ``sample_rows`` rows with label 0 or 1, drawn by the hash of the row.
 
     Other labels and NULL are left out. The fit runs in one task; its input is
     bounded by ``sample_rows``, and only the model comes back.
     """
-    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.withColumn("_draw", F.xxhash64("text"))
-    toxic = rows.where("label = 1").orderBy("_draw").limit(sample_rows // 2)
-    clean = rows.where("label = 0").orderBy("_draw").limit(sample_rows - sample_rows // 2)
+    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"),
+                           F.xxhash64(*labelled.columns).alias("_draw"))
+
+    def drawn(label: int, size: int) -> DataFrame:
+        """The rows with the ``size`` smallest draws; only the draws are sorted, not the texts."""
+        own = rows.where(F.col("label") == label)
+        last = own.select("_draw").orderBy("_draw").limit(size).agg(F.max("_draw")).first()[0]
+        return own.where(F.col("_draw") <= F.lit(last)).limit(size)
 
     def run(batches):
         documents, labels = [], []
@@ -136,7 +140,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
             documents += [terms(text.as_py()) for text in batch.column(0)]
             labels += batch.column(1).to_pylist()
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(documents, np.array(labels)))], pa.binary())})
-    sample = toxic.unionByName(clean).select("text", "label").coalesce(1)
+    sample = drawn(1, sample_rows // 2).unionByName(drawn(0, sample_rows - sample_rows // 2))
+    sample = sample.select("text", "label").coalesce(1)
     return pickle.loads(sample.mapInArrow(run, "model binary").first().model)
 
 
