@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costweave.llm.common import map_arrow, words
-from costweave.llm.near_dedup import WordHashes
+from costweave.llm.common import hashed, map_arrow, words
 from costweave.session import stash
 
 SYMBOLS = 1 << 14
@@ -118,34 +117,30 @@ def symbol_table(counts: DataFrame, symbols: int = SYMBOLS) -> tuple[np.ndarray,
     return hashes[order], n[order]
 
 
-def token_hashes(texts: pa.Array, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, an end mark after each text, and the texts' lengths with it."""
     tokens = [words(text.as_py()) for text in texts]
     lengths = np.array([len(t) + 1 for t in tokens], np.int64)
     flat = np.full(int(lengths.sum()), END, np.uint64)
     at = 0
     for own in tokens:
-        flat[at:at + len(own)] = np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own))
+        flat[at:at + len(own)] = hashed(own)
         at += len(own) + 1
     return flat, lengths
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Corpus counts (``word`` hash, ``n``) of column ``text``, the ends of texts included."""
-    hashes = WordHashes()
-
     def rows(batch):
-        found, n = np.unique(token_hashes(batch.column(0), hashes)[0], return_counts=True)
+        found, n = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
         yield {"word": found.view(np.int64), "n": n}
     return map_arrow(texts.select("text"), rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def encode(texts: DataFrame, table: np.ndarray) -> DataFrame:
     """Add ``symbols`` (16-bit positions in ``table``; its length for any other word) and ``others`` (their hashes)."""
-    hashes = WordHashes()
-
     def rows(batch):
-        flat, lengths = token_hashes(batch.column(2), hashes)
+        flat, lengths = token_hashes(batch.column(2))
         at = np.minimum(np.searchsorted(table, flat), max(0, len(table) - 1))
         other = table[at] != flat if len(table) else np.ones(len(flat), bool)
         symbols = np.where(other, len(table), at).astype("<u2")
@@ -248,7 +243,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     paths = map_arrow(encoded.select("row", "symbols"), rows, "row long, path double, base double, n long")
     # Rarer words get their counts by a join. Neither side has a size bound, so
     # neither is broadcast, however small its file is.
-    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.hint("merge"), "word", "left")
+    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.hint("shuffle_hash"), "word", "left")
     tail = rare.groupBy("row").agg(F.count("*").alias("others"), F.count("n").alias("seen"),
                                    F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("logs"))
     joined = encoded.select("row", "doc_id", "held_out").join(paths, "row").join(tail, "row", "left").na.fill(0, ["others", "seen", "logs"])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costweave.llm.common import map_arrow, spread_join, words
+from costweave.llm.common import hashed, map_arrow, spread_join, words
 from costweave.llm.components import connected_components
 from costweave.session import stash
 
@@ -34,25 +34,11 @@ SIGNATURE = 64
 BLOCK_BYTES = 4_000_000
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; emptied when it holds ``limit`` words."""
-
-    def __init__(self, limit: int = 1_000_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(tokens: list[bytes], width: int, hashes: WordHashes) -> np.ndarray:
+def shingles(tokens: list[bytes], width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word shingles; a shorter text is one shingle, no words are none."""
     if not tokens:
         return np.zeros(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    values = hashed(tokens)
     width = min(width, len(values))
     joined = np.zeros(len(values) - width + 1, np.uint64)
     for k in range(width):
@@ -81,12 +67,11 @@ def hash_family(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
 def sketches(documents: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (digest of the shingle set) and ``bands`` (bucket keys)."""
     factors, offsets = hash_family(BANDS * ROWS)
-    hashes = WordHashes()
 
     def rows(batch):
         sizes, keys, bands = [], [], []
         for text in batch.column(1):
-            found = shingles(words(text.as_py()), width, hashes)
+            found = shingles(words(text.as_py()), width)
             sizes.append(len(found))
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
             signature = minima(found, factors, offsets).reshape(BANDS, ROWS)
@@ -107,10 +92,10 @@ def source(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def shingle_sets(documents: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``doc_id``, ``items`` (its sorted shingle hashes) and ``signature`` (their minima), as bytes."""
-    hashes, (factors, offsets) = WordHashes(), hash_family(SIGNATURE, seed=11)
+    factors, offsets = hash_family(SIGNATURE, seed=11)
 
     def rows(batch):
-        found = [shingles(words(t.as_py()), width, hashes) for t in batch.column(1)]
+        found = [shingles(words(t.as_py()), width) for t in batch.column(1)]
         yield {"doc_id": batch.column(0), "items": pa.array([f.tobytes() for f in found], pa.binary()),
                "signature": pa.array([minima(f, factors, offsets).tobytes() for f in found], pa.binary())}
     return map_arrow(source(documents, id_col, text_col), rows, "doc_id long, items binary, signature binary")

@@ -14,19 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costweave.llm.common import map_arrow, words
-from costweave.llm.near_dedup import WordHashes
+from costweave.llm.common import hashed, map_arrow, words
 from costweave.session import stash
 
 BITS = 256
 LANES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def fingerprint(tokens: list[bytes], hashes: WordHashes) -> np.ndarray:
+def fingerprint(tokens: list[bytes]) -> np.ndarray:
     """The fingerprint of a word list as four unsigned 64-bit integers; all zero without words."""
     if not tokens:
         return np.zeros(4, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    values = hashed(tokens)
     if len(values) > 1:
         values = values[:-1] * np.uint64(0x9FB21C651E98DF25) + values[1:]
     terms, counts = np.unique(values, return_counts=True)
@@ -46,12 +45,11 @@ def add_fingerprints(texts: DataFrame, columns: dict[str, str]) -> DataFrame:
     NULL is empty text; texts without words have a fingerprint of zeros. All other columns pass through.
     """
     rest = [c for c in texts.columns if c not in columns]
-    hashes = WordHashes()
 
     def rows(batch):
         out = {name: batch.column(name) for name in rest}
         for column, name in columns.items():
-            prints = [fingerprint(words(t.as_py()), hashes) for t in batch.column(column)]
+            prints = [fingerprint(words(t.as_py())) for t in batch.column(column)]
             flat = np.concatenate([*prints, np.zeros(0, np.uint64)]).view(np.int64)
             out[name] = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 4), pa.int32()), pa.array(flat))
         yield out
