@@ -18,8 +18,7 @@ from costweave.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
-    labels = read_table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train(read_table(spark, base, "documents").join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, base, "labels"))
     return docs.where(~toxicity.is_toxic(F.col("text"), model))
 
 

@@ -15,6 +15,9 @@ from xxhash import xxh3_64_intdigest
 # ``bytes.split()`` splits at exactly these bytes.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+# Size of the record batches handed to Python.
+BATCH_BYTES = "16m"
+
 
 def words(text: bytes | None) -> list[bytes]:
     """The white-space separated words of a UTF-8 text with A-Z lower-cased; none for NULL."""
@@ -52,7 +55,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
-    """Apply ``rows`` (one record batch to column dictionaries) to every batch; ``schema`` is the result's DDL."""
+    """Apply ``rows`` (one record batch to column dictionaries) to every batch; ``schema`` is the result's DDL.
+
+    Batches are kept to ``BATCH_BYTES``, so that long texts don't fill a worker's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
     def run(batches):
         for batch in batches:
             for columns in rows(batch):

@@ -30,8 +30,8 @@ BANDS, ROWS = 50, 6
 # are compared. The estimate's standard error is at most 0.063.
 SIGNATURE = 64
 
-# Shingle hashes held by one side of a block comparison.
-BLOCK_BYTES = 4_000_000
+# Bytes of shingle hashes, and documents, on one side of a block comparison.
+BLOCK_BYTES, BLOCK_ROWS = 4_000_000, 2000
 
 
 def shingles(tokens: list[bytes], width: int) -> np.ndarray:
@@ -150,7 +150,7 @@ def block_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that join the components of each group of candidates (``node``, ``component``, ``group``).
 
     The documents outside a group's largest component are compared with all of
-    the group. Both sides are dealt into blocks of about ``BLOCK_BYTES``, so no
+    the group. Both sides are dealt into blocks of about ``BLOCK_BYTES`` and at most about ``BLOCK_ROWS`` documents, so no
     task holds a whole group. Each pair of blocks returns an edge from every
     linked document to the smallest one it reaches there: no more edges than
     documents.
@@ -158,7 +158,7 @@ def block_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     full = stash(grouped.join(sets.select(F.col("doc_id").alias("node"), "items"), "node"), "candidates")
     parts = full.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum(F.length("items")).alias("bytes"))
     sizes = parts.groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                       F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+                                       F.ceil(F.greatest(F.sum("bytes") / BLOCK_BYTES, F.sum("n") / BLOCK_ROWS)).alias("blocks"))
     dealt = spread_join(full, sizes, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
     def in_blocks(rows, name):

@@ -46,8 +46,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of all documents, from the labels of four fifths of them."""
     documents = read_table(spark, base, "documents")
     labels = read_table(spark, base, "labels").where(fold(F.col("doc_id"), 5) != 0)
-    labelled = documents.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    scores = toxicity.score(documents, toxicity.train(labelled))
+    scores = toxicity.score(documents, toxicity.train(documents, labels))
     return scores.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

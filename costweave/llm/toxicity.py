@@ -118,21 +118,21 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 4, min_docu
     return FactorizationMachine(kept[used], params[used, 0], params[used, 1:], model.bias)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample_rows: int = SAMPLE_ROWS
-          ) -> FactorizationMachine:
-    """Fit the model on at most ``sample_rows`` rows with label 0 or 1, drawn by the hash of the row.
+def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
+    """Fit the model on the documents of at most ``sample_rows`` rows of ``labels`` (``id_col``, ``label_col`` 0 or 1).
 
-    Other labels and NULL are left out. The fit runs in one task; its input is
-    bounded by ``sample_rows``, and only the model comes back.
+    The labelled ids are drawn by their hash, other labels and NULL left out.
+    The sample is bounded, so it is broadcast to the documents and the fit runs
+    in one task; only the model comes back.
     """
-    rows = labelled.select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"),
-                           F.xxhash64(*labelled.columns).alias("_draw"))
-
     def drawn(label: int, size: int) -> DataFrame:
-        """The rows with the ``size`` smallest draws; only the draws are sorted, not the texts."""
-        own = rows.where(F.col("label") == label)
-        last = own.select("_draw").orderBy("_draw").limit(size).agg(F.max("_draw")).first()[0]
-        return own.where(F.col("_draw") <= F.lit(last)).limit(size)
+        own = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("_id"), F.lit(label).alias("label"))
+        return own.orderBy(F.xxhash64("_id"), "_id").limit(size)
+
+    chosen = drawn(1, sample_rows // 2).unionByName(drawn(0, sample_rows - sample_rows // 2))
+    texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "_id").select("text", "label").limit(sample_rows)
 
     def run(batches):
         documents, labels = [], []
@@ -140,9 +140,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
             documents += [terms(text.as_py()) for text in batch.column(0)]
             labels += batch.column(1).to_pylist()
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(documents, np.array(labels)))], pa.binary())})
-    sample = drawn(1, sample_rows // 2).unionByName(drawn(0, sample_rows - sample_rows // 2))
-    sample = sample.select("text", "label").coalesce(1)
-    return pickle.loads(sample.mapInArrow(run, "model binary").first().model)
+    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first().model)
 
 
 def score(documents: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,10 +32,15 @@ def test_pairs_of_terms_decide_held_out_texts():
                            == np.array([y for _, y in held_out])).mean() + 0.05
 
 
+def train(spark, rows):
+    """Fit on (text, label) rows, the labels in a table of their own."""
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.train(df.select("doc_id", "text", "toxic"), df.select("doc_id", "toxic", "text"))
+
+
 def test_odd_rows_have_scores(spark):
     rng = random.Random(2)
-    rows = [(t, y, "c", None) for t, y in made_up(rng, 800)] + [(None, 1, None, None), ("x", None, None, None), ("", 0, None, None)]
-    model = toxicity.train(spark.createDataFrame(rows, "text string, label int, score string, model string"))
+    model = train(spark, [*made_up(rng, 800), (None, 1), ("x", None), ("", 0)])
     odd = [(1, None), (2, ""), (None, "vermin martians"), (4, "word1 " * 300000), (4, "vermin martians word1")]
     found = toxicity.score(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()
     assert [r.doc_id for r in found] == [1, 2, None, 4, 4]
@@ -44,12 +49,12 @@ def test_odd_rows_have_scores(spark):
 
 
 def test_without_labels_of_both_kinds_every_text_scores_the_same(spark):
-    model = toxicity.train(spark.createDataFrame([("a b", 0), ("c", 0)], "text string, label int"))
+    model = train(spark, [("a b", 0), ("c", 0)])
     assert 0 <= model.scores([toxicity.terms(b"a"), toxicity.terms(b"")])[0] < 0.5
 
 
 def test_column_keeps_clean_and_missing_texts(spark):
     rng = random.Random(3)
-    model = toxicity.train(spark.createDataFrame(made_up(rng, 1500), "text string, label int"))
+    model = train(spark, made_up(rng, 1500))
     df = spark.createDataFrame([("vermin and martians",), ("word1 word2",), (None,)], "text string")
     assert [r[0] for r in df.select(toxicity.is_toxic(df.text, model)).collect()] == [True, False, False]
