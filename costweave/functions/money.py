@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_DECIMAL = "decimal(38,10)"
+# Usage may be a few bytes counted in gigabytes, so its sums keep more digits.
+USAGE_DECIMAL = "decimal(38,20)"
 
 
 def exact_sum(col: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions import classify as C
-from costweave.functions.money import MONEY_DECIMAL, exact_sum, exact_sum_or_zero
+from costweave.functions.money import MONEY_DECIMAL, USAGE_DECIMAL, exact_sum, exact_sum_or_zero
 from costweave.functions.text import null_if_na
 from costweave.functions.timefmt import hours_between
 from costweave.schemas import ALLOCATED_COLUMNS
@@ -228,7 +228,7 @@ def pool_splits(lines: DataFrame, key=BILL_KEY, vat_descriptions=(C.VAT_DESCRIPT
                          F.coalesce(F.col("item_description").isin(*vat_descriptions), F.lit(False)).alias("is_vat")
                          ).agg(
         F.sum(F.col("unblended_cost").cast(MONEY_DECIMAL)).alias("cost"),
-        F.sum(F.when(usage_line, F.col("instance_usage")).cast(MONEY_DECIMAL)).alias("usage"),
+        F.sum(F.when(usage_line, F.col("instance_usage")).cast(USAGE_DECIMAL)).alias("usage"),
         F.max("usage_start").alias("max_start"),
         F.min("usage_start").alias("min_start"),
         F.max("usage_end").alias("max_end"),

@@ -4,9 +4,9 @@ Resources link through volume attachments, elastic addresses, load balancer
 membership and monitoring charges. Groups are the connected components of
 that undirected graph, labelled by their smallest node id. Labels are found
 by min-label propagation: each round every node takes the smallest label
-among itself and its neighbours, until no label changes. Every round is a
-join and an aggregation on the edge table, and its result is stored, so the
-lineage stays one round deep however many rounds the graph needs.
+among itself and its neighbours, then the label of the node it is labelled
+with, until no label changes; the rounds grow with the logarithm of the longest
+chain. Every round's result is stored, so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -40,21 +40,22 @@ def resource_links(volumes: DataFrame, reservations: DataFrame, addresses: DataF
     return edges, nodes
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node_id`` and ``group_id`` (smallest node id of its component) for every node."""
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .distinct())
     both = stash(both, "graph_edges")
     labels = stash(nodes.select("node_id", F.col("node_id").alias("group_id")), "graph_labels")
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both.src == labels.node_id)
                    .groupBy(F.col("dst").alias("node_id")).agg(F.min("group_id").alias("offer")))
         updated = (labels.join(offered, "node_id", "left")
                    .select("node_id", F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id"),
                            (F.col("offer") < F.col("group_id")).alias("moved")))
         updated = stash(updated, "graph_labels")
-        if updated.where(F.col("moved")).limit(1).count() == 0:
+        if updated.where(F.col("moved")).isEmpty():
             return updated.select("node_id", "group_id")
-        labels = updated.select("node_id", "group_id")
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+        # A label is a node too: taking that node's own label halves the way to the smallest one.
+        roots = updated.select(F.col("node_id").alias("group_id"), F.col("group_id").alias("root"))
+        labels = stash(updated.join(roots, "group_id").select("node_id", F.col("root").alias("group_id")), "graph_labels")

@@ -256,9 +256,9 @@ def month_cost_tags(projects: DataFrame, tag_map: DataFrame) -> DataFrame:
     return projects.join(tag_map, "project", "left").select(*BILL_KEY, "project", "project_group", "cost_division")
 
 
-def union_cost_tags(month_tags: DataFrame, cost_tags: DataFrame) -> DataFrame:
-    """Per bill: its monthly project map, then every cost-tag row, duplicates kept."""
-    bills = month_tags.select(*BILL_KEY).distinct()
+def union_cost_tags(bills: DataFrame, month_tags: DataFrame, cost_tags: DataFrame) -> DataFrame:
+    """Per bill of ``bills``, tagged or not: its monthly project map, then every cost-tag row, duplicates kept."""
+    bills = bills.select(*BILL_KEY).distinct()
     master = cost_tags.select("project", "project_group", "cost_division")
     monthly = month_tags.select(*BILL_KEY, F.lit("month").alias("source"), "project", "project_group",
                                 "cost_division")

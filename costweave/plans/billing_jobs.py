@@ -142,7 +142,7 @@ def union_cost_tags(spark: SparkSession, base: str) -> DataFrame:
     """Each bill's monthly project map stacked on the master list."""
     stages = BillStages(spark, base)
     monthly = reports.month_cost_tags(reports.distinct_projects(stages.traced), A.cost_tag_map(stages.cost_tags))
-    return reports.union_cost_tags(monthly, stages.cost_tags)
+    return reports.union_cost_tags(stages.normalized, monthly, stages.cost_tags)
 
 
 # --- classification -------------------------------------------------------------

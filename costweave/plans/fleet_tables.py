@@ -25,7 +25,8 @@ def publish_fleet_tables(spark: SparkSession, base: str, out: str) -> DataFrame:
     eips = fleet.flatten_addresses(tables.read_table(spark, base, "elastic_ips"))
     stored = {}
     for name, df in [("groups", groups), ("instances", inst), ("balancers", lbs), ("addresses", eips)]:
-        df.write.mode("overwrite").partitionBy("account_id").parquet(f"{out}/{name}")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("account_id")
+         .parquet(f"{out}/{name}"))
         stored[name] = spark.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
     report = fleet.instance_exposure(stored["instances"], stored["groups"], stored["balancers"],
                                      stored["addresses"])

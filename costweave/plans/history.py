@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.schemas import VERSION_COLUMNS
+from costweave.session import stash
 from costweave.sources.csv_io import write_quoted_csv
 
 DEFAULT_AS_OF = dt.datetime(2017, 12, 21, 6, 0, 0)
@@ -35,8 +36,20 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def replace_months(resolved: DataFrame, path: str) -> None:
-    """Replace the months present in ``resolved`` in the history at ``path``; other months stay."""
+def replace_months(spark: SparkSession, resolved: DataFrame, months: list[str], path: str) -> None:
+    """Make the rows of ``resolved`` the only ones of ``months`` in the history at ``path``; other months stay.
+
+    A dynamic overwrite leaves months without new rows as they were. Where
+    ``months`` has such a month, the whole surviving history is stored aside
+    first and then replaces the table.
+    """
+    schema = history_schema(resolved)
+    history = read_history(spark, path, schema)
+    held = {r.bill_month for r in history.where(F.col("bill_month").isin(*months)).select("bill_month").distinct().collect()}
+    if held and held - {r.bill_month for r in resolved.select("bill_month").distinct().collect()}:
+        kept = history.where(~F.col("bill_month").isin(*months)).unionByName(resolved.select(*VERSION_COLUMNS))
+        overwrite_history(stash(kept, "history"), path)
+        return
     (resolved.select(*VERSION_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bill_month").parquet(path))
 
@@ -73,7 +86,7 @@ def publish_scope(spark: SparkSession, resolved: DataFrame, months: list[str], h
     """Publish the resolved rows of ``months`` and update the marker; return the history after the run."""
     schema = history_schema(resolved)
     if months:
-        replace_months(resolved.where(F.col("bill_month").isin(*months)), history_path)
+        replace_months(spark, resolved.where(F.col("bill_month").isin(*months)), months, history_path)
     history = read_history(spark, history_path, schema)
     if marker_path:
         write_marker(history, marker_path)
@@ -88,12 +101,9 @@ def export_history_csv(df: DataFrame, path: str) -> None:
 def delete_where(spark: SparkSession, path: str, schema, predicate, staging: str) -> int:
     """Delete the rows matching ``predicate`` (a Column) from the month-partitioned table at ``path``.
 
-    Only months holding a matching row are rewritten: their surviving rows are
-    staged under ``staging`` first and then swapped in with dynamic partition
-    overwrite. A NULL predicate keeps the row. Returns the number of months
-    rewritten. A month whose rows all match keeps its old partition (a dynamic
-    overwrite with no rows for a month leaves it), so such months are
-    reported by ``emptied_months`` for the caller to drop.
+    Only months holding a matching row change: their surviving rows are staged
+    under ``staging`` first. Months whose rows all match disappear. A NULL
+    predicate keeps the row. Returns the number of months changed.
     """
     table = read_history(spark, path, schema)
     hit = F.coalesce(predicate, F.lit(False))
@@ -103,13 +113,5 @@ def delete_where(spark: SparkSession, path: str, schema, predicate, staging: str
     kept = table.where(F.col("bill_month").isin(*months) & ~hit)
     kept.write.mode("overwrite").partitionBy("bill_month").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging).select(*VERSION_COLUMNS)
-    replace_months(staged, path)
+    replace_months(spark, staged, months, path)
     return len(months)
-
-
-def emptied_months(spark: SparkSession, path: str, schema, predicate) -> list[str]:
-    """Months in which every row matches ``predicate``."""
-    table = read_history(spark, path, schema)
-    hit = F.coalesce(predicate, F.lit(False))
-    per_month = table.groupBy("bill_month").agg(F.bool_and(hit).alias("all_hit"))
-    return [r.bill_month for r in per_month.where("all_hit").collect()]

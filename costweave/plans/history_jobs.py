@@ -58,7 +58,7 @@ def restate_month(spark: SparkSession, base: str, month: str = "2017-11") -> Dat
     stages = BillStages(spark, base)
     resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
     path = f"{scratch_path(spark, 'history')}/history"
-    H.replace_months(resolved.where(F.col("bill_month") == month), path)
+    H.replace_months(spark, resolved.where(F.col("bill_month") == month), [month], path)
     return H.read_history(spark, path, H.history_schema(resolved)).where(F.col("bill_month") == month)
 
 

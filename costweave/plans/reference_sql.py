@@ -30,12 +30,12 @@ def _ts(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({expr}, '{TS_RE}') THEN TRY_CAST({expr} AS TIMESTAMP) END"
 
 
-def _sum(expr: str) -> str:
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,10))) AS DOUBLE)"
+def _sum(expr: str, digits: int = 10) -> str:
+    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,{digits}))) AS DOUBLE)"
 
 
-def _wsum(expr: str, window: str) -> str:
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,10))) OVER {window} AS DOUBLE)"
+def _wsum(expr: str, window: str, digits: int = 10) -> str:
+    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,{digits}))) OVER {window} AS DOUBLE)"
 
 
 def _tag(header: str, column: str) -> str:
@@ -246,7 +246,7 @@ def _alloc_ctes(key: str, on: str) -> str:
 pools AS (
   SELECT clu.*,
     {_wsum('unblended_cost', 'w')} AS pool_cost,
-    {_wsum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 'w')} AS pool_usage
+    {_wsum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 'w', 20)} AS pool_usage
   FROM clu
   WINDOW w AS (PARTITION BY {key}, product_name, platform, instance_series)),
 adj AS (
@@ -394,9 +394,9 @@ POOL_RATES = MONITORED_WITH + "," + COST_TAG_CTE + "," + _classify_ctes("mt") +
 SELECT payer_account_id, bill_month, product_name, platform, instance_series,
   {_sum('unblended_cost')} AS pool_cost,
   {_sum('CASE WHEN resource_id IS NULL THEN unblended_cost END')} AS fee_cost,
-  {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END')} AS pool_usage,
-  CASE WHEN {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END')} <> 0
-       THEN {_sum('unblended_cost')} / {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END')}
+  {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 20)} AS pool_usage,
+  CASE WHEN {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 20)} <> 0
+       THEN {_sum('unblended_cost')} / {_sum('CASE WHEN resource_id IS NOT NULL THEN instance_usage END', 20)}
        END AS effective_rate,
   count(*) FILTER (WHERE resource_id IS NOT NULL) AS usage_rows,
   count(*) FILTER (WHERE resource_id IS NULL) AS fee_rows
@@ -619,7 +619,7 @@ mp AS (
 SELECT payer_account_id, bill_month, 'month' AS source, project, project_group, cost_division FROM mp
 UNION ALL
 SELECT b.payer_account_id, b.bill_month, 'master', c.project, c.project_group, c.cost_division
-FROM (SELECT DISTINCT payer_account_id, bill_month FROM mp) b, cost_tags c"""
+FROM (SELECT DISTINCT payer_account_id, bill_month FROM tr) b, cost_tags c"""
 
 ACCOUNT_COST_ANOMALIES = NORMALIZED_WITH + f""",
 daily AS (

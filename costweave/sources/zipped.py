@@ -45,13 +45,13 @@ def _decode(batches):
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             name = path.rsplit("/", 1)[-1]
+            offset = 0
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
                     if not member.endswith(".csv"):
                         continue
                     with archive.open(member) as fh:
                         reader = pd.read_csv(fh, dtype=str, keep_default_na=False, chunksize=CHUNK_ROWS)
-                        offset = 0
                         for chunk in reader:
                             header = list(chunk.columns)
                             out = chunk.rename(columns=rename).reindex(columns=cols).astype(object)

@@ -5,7 +5,7 @@ import pytest
 from costweave.plans import fleet_jobs, history_jobs
 from costweave.plans import fleet_reference_sql as fref
 from costweave.plans import reference_sql as ref
-from tests.test_reference_sql import _duck, _rows
+from tests.test_reference_sql import _duck, _rows, _same
 
 CASES = [
     (fleet_jobs.security_group_ports, fref.GROUP_PORT_LABELS),
@@ -31,7 +31,7 @@ def test_job_matches_reference(spark, data_dir, job, sql):
     got = job(spark, base).toPandas()
     want = _duck(base).sql(sql).df()
     assert list(got.columns) == list(want.columns)
-    assert _rows(got) == _rows(want)
+    assert _same(_rows(got), _rows(want))
 
 
 def test_refresh_twice_changes_nothing(spark, data_dir):

@@ -27,9 +27,9 @@ def test_publish_delete_and_marker(spark, data_dir):
     assert marker[0].bill_stop == latest_stop
     rewritten = H.delete_where(spark, f"{root}/h", schema, F.col("is_estimated"), f"{root}/stage")
     after = H.read_history(spark, f"{root}/h", schema)
-    emptied = H.emptied_months(spark, f"{root}/h", schema, F.col("is_estimated"))
-    remaining = after.where(~F.col("bill_month").isin(*emptied)) if emptied else after
-    assert remaining.where(F.col("is_estimated")).count() == 0
+    assert after.where(F.col("is_estimated")).count() == 0 and after.count() == len(first_rows) - estimated
+    emptied = H.publish_scope(spark, resolved.limit(0), months[-2:], f"{root}/h", None)
+    assert emptied.count() == 0
     assert rewritten >= (1 if estimated else 0)
 
 

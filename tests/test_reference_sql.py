@@ -57,7 +57,7 @@ def _canon(value):
     if isinstance(value, np.generic):
         value = value.item()
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime()
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
@@ -70,7 +70,14 @@ def _rows(pdf):
     for rec in pdf.itertuples(index=False):
         out.append(tuple(_canon(None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
                          for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda row: repr([round(v, 3) if isinstance(v, float) else v for v in row]))
+
+
+def _same(got, want):
+    """Whether all rows agree, doubles to nine significant digits."""
+    return len(got) == len(want) and all(
+        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        for one, two in zip(got, want, strict=True) for a, b in zip(one, two, strict=True))
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
@@ -81,7 +88,7 @@ def test_job_matches_reference(spark, data_dir, name, sql, scale):
     want = _duck(base).sql(sql).df()
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
-    assert _rows(got) == _rows(want)
+    assert _same(_rows(got), _rows(want))
 
 
 @pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in
@@ -95,4 +102,4 @@ def test_odd_rows(spark, data_dir, name, sql):
     got = getattr(jobs, name)(spark, base).toPandas()
     want = _duck(base).sql(sql).df()
     assert len(got) == len(want)
-    assert _rows(got) == _rows(want)
+    assert _same(_rows(got), _rows(want))
