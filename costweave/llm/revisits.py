@@ -94,8 +94,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = known.where("kind = 'revisit'").select("record_id", "url_key", "at", F.coalesce("headers", F.array()).alias("answer"))
     responses = known.where(full).select(F.col("record_id").alias("response_id"), "status",
                                          F.coalesce("headers", F.array()).alias("stored"), "payload")
-    linked = spread_join(found.where("response_id is not null"), responses, "response_id")
-    both = revisits.join(linked, "record_id", "left")
+    # Payloads come in last, so they are shuffled once, not once per revisit.
+    asked = stash(revisits.join(found, "record_id", "left"), "revisits")
+    matched = spread_join(asked.where("response_id is not null"), responses, "response_id")
+    both = matched.unionByName(asked.where("response_id is null"), allowMissingColumns=True)
 
     def weak(headers):
         return F.regexp_replace(header(headers, "etag"), "^W/", "")
