@@ -65,6 +65,7 @@ def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[dict]], s
         for batch in batches:
             for columns in rows(batch):
                 yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()
     return df.mapInArrow(run, schema)
 
 

@@ -44,7 +44,7 @@ class FactorizationMachine:
 
     def margins(self, index: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of documents whose known terms are ``index[starts[k]:starts[k + 1]]``, and their factor sums."""
-        held = np.append(self.factors, np.zeros((1, self.factors.shape[1])), axis=0)[index]
+        held = self.factors[index]
         sums = segment_sums(held, starts)
         pairs = (sums**2 - segment_sums(held**2, starts)).sum(axis=1) / 2
         return self.bias + segment_sums(self.weights[index][:, None], starts)[:, 0] + pairs, sums
@@ -65,7 +65,7 @@ class FactorizationMachine:
 
 def segment_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of the rows of ``values`` between consecutive ``starts``; zero for an empty segment."""
-    out = np.zeros((len(starts) - 1, values.shape[1]))
+    out = np.zeros((len(starts) - 1, values.shape[1]), values.dtype)
     full = np.flatnonzero(starts[1:] > starts[:-1])
     if len(full):
         out[full] = np.add.reduceat(values, starts[full], axis=0)
@@ -96,13 +96,13 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 4, min_docu
     order = np.argsort(index, kind="stable")
     by_term = np.searchsorted(index[order], np.arange(len(kept) + 1))
     owner_by_term = owner[order]
-    params = np.column_stack([model.weights, model.factors])
+    params = np.column_stack([model.weights, model.factors]).astype(np.float32)
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
         model.weights, model.factors = params[:, 0], params[:, 1:]
         margin, sums = model.margins(index, starts)
         error = importance * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic)
-        totals = segment_sums((error[:, None] * np.column_stack([np.ones(len(error)), sums]))[owner_by_term], by_term)
+        totals = segment_sums((error[:, None] * np.column_stack([np.ones(len(error)), sums])).astype(np.float32)[owner_by_term], by_term)
         slope = totals
         slope[:, 1:] -= model.factors * totals[:, :1]
         model.bias -= rate * error.sum() * 4
