@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +23,9 @@ def words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; emptied when it holds ``limit`` words, so that it stays small and fast."""
-
-    def __init__(self, limit: int = 1 << 18):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """The word hashes of this Python worker, kept from task to task."""
-    return WordHashes()
-
-
 def hashed(tokens: list[bytes]) -> np.ndarray:
     """64-bit hashes of a word list."""
-    return np.fromiter(map(word_hashes().__getitem__, tokens), np.uint64, len(tokens))
+    return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -44,24 +44,30 @@ def shingles(tokens: list[bytes], width: int) -> np.ndarray:
     for k in range(width):
         joined = joined * np.uint64(0x9E3779B97F4A7C15) + values[k:k + len(joined)]
         joined ^= joined >> np.uint64(29)
-    return np.unique(joined)
+    # Sorting and comparing neighbours is several times as fast as ``np.unique``.
+    joined.sort()
+    return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
 def minima(items: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The minimum of every universal hash ``factor * x + offset`` (mod 2**64, upper 32 bits) over ``items``."""
-    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(items), 2048):
-        block = items[at:at + 2048]
-        for k in range(0, len(factors), 50):
-            found = (np.multiply.outer(factors[k:k + 50], block) + offsets[k:k + 50, None]).min(axis=1)
-            np.minimum(low[k:k + 50], found, out=low[k:k + 50])
-    return (low >> np.uint64(32)).astype(np.uint32)
+    """The minimum of every universal hash ``factor * x + offset`` (mod 2**32), x being the upper half of an item."""
+    low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    items = (items >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(items), 1024):
+        block = items[at:at + 1024]
+        # As many functions at once as keep the table of hashes in the processor's cache.
+        step = 30 * 1024 // len(block)
+        for k in range(0, len(factors), step):
+            found = factors[k:k + step, None] * block
+            found += offsets[k:k + step, None]
+            np.minimum(low[k:k + step], found.min(axis=1), out=low[k:k + step])
+    return low
 
 
 def hash_family(count: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Odd factors and offsets of ``count`` universal hash functions."""
     draw = np.random.default_rng(seed)
-    return draw.integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1), draw.integers(0, 2**64, count, np.uint64)
+    return draw.integers(0, 2**31, count, np.uint32) * np.uint32(2) + np.uint32(1), draw.integers(0, 2**32, count, np.uint32)
 
 
 def sketches(documents: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from costweave.llm import near_dedup
 from costweave.llm.components import connected_components
 
@@ -24,6 +26,21 @@ def brute_force(rows, width, percent):
     return {i: (len(sets[i]), low[i], low[i] == i) for i in sets}
 
 
+def test_equal_minima_estimate_similarity():
+    draw = np.random.default_rng(5)
+    family = near_dedup.hash_family(300)
+    for size, share in ((50, 0.8), (3000, 0.8), (3000, 0.3)):
+        errors = []
+        for _ in range(30):
+            items = draw.integers(0, 2**64, size, np.uint64)
+            common = round(2 * size * share / (1 + share))
+            other = np.concatenate([items[:common], draw.integers(0, 2**64, size - common, np.uint64)])
+            same = near_dedup.minima(items, *family) == near_dedup.minima(other, *family)
+            errors.append(same.mean() - common / (2 * size - common))
+        # 300 independent functions have a standard error of at most 0.029 a pair.
+        assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.045
+
+
 def test_components_of_chains_stars_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
     edges += [(5, 5), (7, 6), (None, 3), (500, 7)]
