@@ -16,7 +16,7 @@ from costweave.operators import allocate as A
 from costweave.operators import ingest, reports, trace
 from costweave.plans.inputs import BillStages, line_keys
 from costweave.schemas import DEFAULT_PROJECT, NORMALIZED_COLUMNS, USER_TAGS
-from costweave.session import scratch_path
+from costweave.session import scratch_path, stash
 
 
 # --- ingest -----------------------------------------------------------------
@@ -233,8 +233,8 @@ def spread_untagged_costs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def allocate_costs(spark: SparkSession, base: str) -> DataFrame:
-    """The fully allocated bill of every current delivery."""
-    return BillStages(spark, base).allocated
+    """The fully allocated bill of every current delivery, stored partitioned by bill month."""
+    return stash(BillStages(spark, base).allocated, "allocated_bill", ["bill_month"])
 
 
 def pool_effective_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -306,13 +306,24 @@ def cost_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def projected_month_cost(spark: SparkSession, base: str) -> DataFrame:
     """Projected month-end cost per project of bills still estimated."""
     stages = BillStages(spark, base)
-    open_bills = (stages.estimated_flags.join(stages.current_files.select("file_id"), "file_id", "left_semi")
-                  .where(F.col("is_estimated")).select("payer_account_id", "bill_month"))
-    return reports.projected_month_cost(stages.allocated, A.bill_period(stages.figures), open_bills)
+    return reports.projected_month_cost(stages.allocated, A.bill_period(stages.figures), _open_bills(stages))
+
+
+def _open_bills(stages: BillStages) -> DataFrame:
+    """Payer and month of the current bills that are still estimated."""
+    return (stages.estimated_flags.join(stages.current_files.select("file_id"), "file_id", "left_semi")
+            .where(F.col("is_estimated")).select("payer_account_id", "bill_month"))
 
 
 def null_rate_extract(spark: SparkSession, base: str) -> DataFrame:
-    """Legacy extract: line items of every current bill with the bill's untagged rate."""
+    """Legacy extract: line items of every current bill with the bill's untagged rate, also written as CSV files."""
+    from costweave.operators.legacy import export_extract
+    extract = stash(_null_rate_lines(spark, base), "null_rate_lines")
+    export_extract(extract, scratch_path(spark, "legacy_extract"))
+    return extract
+
+
+def _null_rate_lines(spark: SparkSession, base: str) -> DataFrame:
     from costweave.operators.legacy import null_rate_lines
     stages = BillStages(spark, base)
     return null_rate_lines(stages.items, stages.current_files)
@@ -321,15 +332,16 @@ def null_rate_extract(spark: SparkSession, base: str) -> DataFrame:
 def current_bill(spark: SparkSession, base: str) -> DataFrame:
     """The legacy extract's lines of the newest bill month."""
     from costweave.operators.legacy import newest_month
-    return newest_month(null_rate_extract(spark, base))
+    return newest_month(_null_rate_lines(spark, base))
 
 
 def bill_line_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Failed validation checks of every delivered line."""
-    from costweave.operators.checks import line_checks
+    """Failed validation checks of every delivered line; the failed lines are also written to a quarantine table."""
+    from costweave.operators.checks import line_checks, write_quarantine
     stages = BillStages(spark, base)
-    return line_checks(stages.items, stages.files)
-
+    failed = stash(line_checks(stages.items, stages.files), "failed_checks")
+    write_quarantine(failed, stages.items, scratch_path(spark, "quarantine"))
+    return failed
 
 
 # --- predictive reports -----------------------------------------------------------------
@@ -337,7 +349,8 @@ def bill_line_checks(spark: SparkSession, base: str) -> DataFrame:
 def cost_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next month's fully loaded cost per project from its monthly trend."""
     from costweave.operators.insights import cost_forecast as forecast
-    return forecast(BillStages(spark, base).allocated)
+    stages = BillStages(spark, base)
+    return forecast(stages.allocated, _open_bills(stages))
 
 
 def learned_cost_anomalies(spark: SparkSession, base: str) -> DataFrame:
