@@ -14,7 +14,7 @@ from costweave.operators import versions as V
 from costweave.plans import history as H
 from costweave.plans.inputs import BillStages
 from costweave.schemas import ALLOCATED_PUBLISHED, PUBLISHED_COLUMNS, published_schema
-from costweave.session import scratch_path
+from costweave.session import scratch_path, stash
 from costweave.sources.csv_io import read_csv, write_quoted_csv
 
 
@@ -53,21 +53,28 @@ def latest_bill_stop(spark: SparkSession, base: str) -> DataFrame:
     return H.latest_bill_stop(rebuild_history(spark, base))
 
 
-def restate_month(spark: SparkSession, base: str, month: str = "2017-11") -> DataFrame:
-    """Recompute one month and replace only its partition; the marker is left alone."""
+def restate_month(spark: SparkSession, base: str, month: str = "2017-11", root: str | None = None) -> DataFrame:
+    """Recompute one month and replace only its partition in the history; the marker is left alone.
+
+    ``root`` is the folder that holds ``history`` and ``marker``; without it a new history is started.
+    """
     stages = BillStages(spark, base)
     resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
-    path = f"{scratch_path(spark, 'history')}/history"
+    path = f"{root or scratch_path(spark, 'history')}/history"
     H.replace_months(spark, resolved.where(F.col("bill_month") == month), [month], path)
     return H.read_history(spark, path, H.history_schema(resolved)).where(F.col("bill_month") == month)
 
 
-def refresh_latest(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFAULT_AS_OF) -> DataFrame:
-    """Publish the open months into history (final bills replace estimates) and update the marker."""
+def refresh_latest(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFAULT_AS_OF,
+                   root: str | None = None) -> DataFrame:
+    """Publish the open months into history (final bills replace estimates) and update the marker.
+
+    ``root`` is the folder that holds ``history`` and ``marker``; without it a new history is started.
+    """
     stages = BillStages(spark, base)
     months = scopes.scope_months(spark, "open", as_of, stages.files, stages.items)
     resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
-    root = scratch_path(spark, "history")
+    root = root or scratch_path(spark, "history")
     return H.publish_scope(spark, resolved, months, f"{root}/history", f"{root}/marker")
 
 
@@ -75,7 +82,7 @@ def merge_history(spark: SparkSession, base: str, first_month: str = "2016-01",
                   last_month: str = "2017-12") -> DataFrame:
     """Final bills of a range of months stacked, exported as CSV with minimal quoting."""
     stages = BillStages(spark, base)
-    merged = V.final_versions(stages.versions, stages.estimated_flags, first_month, last_month)
+    merged = stash(V.final_versions(stages.versions, stages.estimated_flags, first_month, last_month), "merged_versions")
     H.export_history_csv(merged, scratch_path(spark, "merged_history"))
     return merged
 
