@@ -1,10 +1,9 @@
 """A hidden Markov language model: Baum-Welch training and exact sequence likelihoods.
 
-Words are emitted by latent states. The most frequent words (``SYMBOLS`` of
-them) are symbols of their own; all others share one symbol, inside which a
-word's probability follows its corpus count. The tables that go to the tasks
-are therefore bounded, while every word of any corpus keeps its own
-probability.
+Words are emitted by latent states, and every word has emission counts of its
+own, however rare it is. They are a Spark table with one row per word. Texts
+are handled in chunks that know their own vocabulary; each chunk gets the
+table's rows for its words, so what a task holds does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -13,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.llm.common import hashed, map_arrow, words
 from costweave.session import stash
 
-SYMBOLS = 1 << 14
 STATES = 12
 # Training cuts longer texts into spans of this many words.
 SPAN = 256
@@ -109,14 +108,6 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> t
     return ahead[spans[0]].sum(axis=0), changes * model.change, symbols, ahead
 
 
-def symbol_table(counts: DataFrame, symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and counts of the most frequent words; ties go to the smaller hash."""
-    top = counts.orderBy(F.desc("n"), "word").limit(symbols).collect()
-    hashes, n = np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64)
-    order = np.argsort(hashes)
-    return hashes[order], n[order]
-
-
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, an end mark after each text, and the texts' lengths with it."""
     tokens = [words(text.as_py()) for text in texts]
@@ -129,35 +120,34 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, lengths
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Corpus counts (``word`` hash, ``n``) of column ``text``, the ends of texts included."""
-    def rows(batch):
-        found, n = np.unique(token_hashes(batch.column(0))[0], return_counts=True)
-        yield {"word": found.view(np.int64), "n": n}
-    return map_arrow(texts.select("text"), rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+def encode(texts: DataFrame) -> DataFrame:
+    """Texts as ``symbols``: 32-bit positions in the sorted vocabulary of their ``chunk``.
 
-def encode(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """Add ``symbols`` (16-bit positions in ``table``; its length for any other word) and ``others`` (their hashes)."""
+    The first text of a chunk also has its ``vocabulary`` (word hashes) and
+    their ``counts`` in the texts that are not held out.
+    """
     def rows(batch):
-        flat, lengths = token_hashes(batch.column(2))
-        at = np.minimum(np.searchsorted(table, flat), max(0, len(table) - 1))
-        other = table[at] != flat if len(table) else np.ones(len(flat), bool)
-        symbols = np.where(other, len(table), at).astype("<u2")
-        ends = np.cumsum(lengths)
-        cuts = np.append(0, np.cumsum(other)[ends - 1]) if len(ends) else np.zeros(1, np.int64)
-        yield {"doc_id": batch.column(0), "held_out": batch.column(1),
+        if not batch.num_rows:
+            return
+        flat, lengths = token_hashes(batch.column(3))
+        vocabulary, symbols = np.unique(flat.view(np.int64), return_inverse=True)
+        trained = np.repeat(~batch.column(2).to_numpy(zero_copy_only=False).astype(bool), lengths)
+        counts = np.bincount(symbols[trained], minlength=len(vocabulary))
+        symbols, ends, rest = symbols.astype("<u4"), np.cumsum(lengths), [None] * (batch.num_rows - 1)
+        yield {"chunk": pa.array([batch.column(0)[0].as_py()] * batch.num_rows, pa.int64()),
+               "doc_id": batch.column(1), "held_out": batch.column(2),
                "symbols": pa.array([symbols[e - n:e].tobytes() for e, n in zip(ends, lengths, strict=True)], pa.binary()),
-               "others": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat[other].view(np.int64)))}
-    return map_arrow(texts.select("doc_id", "held_out", "text"), rows,
-                     "doc_id long, held_out boolean, symbols binary, others array<long>")
+               "vocabulary": pa.array([vocabulary, *rest], pa.list_(pa.int64())),
+               "counts": pa.array([counts, *rest], pa.list_(pa.int64()))}
+    return map_arrow(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text"), rows,
+                     "chunk long, doc_id long, held_out boolean, symbols binary, vocabulary array<long>, counts array<long>")
 
 
 def groups(column: pa.Array, span: int | None = None):
     """Symbol sequences in groups of about ``GROUP`` words: flat symbols and lengths, cut to ``span`` if given."""
     held, size = [], 0
     for value in column:
-        sequence = np.frombuffer(value.as_buffer(), "<u2")
+        sequence = np.frombuffer(value.as_buffer(), "<u4")
         parts = [sequence[k:k + span] for k in range(0, len(sequence), span)] if span else [sequence]
         held += parts
         size += len(sequence)
@@ -168,48 +158,103 @@ def groups(column: pa.Array, span: int | None = None):
         yield np.concatenate(held), np.array([len(p) for p in held], np.int64)
 
 
-def baum_welch(encoded: DataFrame, prior: np.ndarray, states: int = STATES, rounds: int = 6, seed: int = 3,
-               smoothing: float = 50.0) -> Model:
-    """Train on all rows of ``encoded``: tasks count expected events, Spark adds them up, the driver divides.
+@dataclass
+class Trained:
+    """What all words share: first states, state changes, words emitted by each state, and the corpus size.
 
-    ``prior`` is the corpus share of every symbol. Each state's emissions are
-    smoothed towards it, so no symbol is impossible. What comes to the driver
-    has one row per symbol, whatever the corpus.
+    ``emitted`` (``word``, ``n`` and one column per state) says how often each
+    state is expected to have emitted each word.
+    """
+
+    first: np.ndarray
+    change: np.ndarray
+    mass: np.ndarray
+    tokens: int
+    words: int
+    emitted: DataFrame | None
+
+    def without_table(self) -> Trained:
+        return Trained(self.first, self.change, self.mass, self.tokens, self.words, None)
+
+    def of_chunk(self, known: pa.Table, smoothing: float) -> tuple[Model, np.ndarray]:
+        """The model of a chunk's vocabulary, and the words' corpus counts; ``known`` has their rows of ``emitted``.
+
+        Each word counts once more than it was seen, spread over the states as
+        all words are, and is smoothed towards its corpus share.
+        """
+        known = known.sort_by("word")
+        n = known.column("n").to_numpy()
+        emit = np.column_stack([known.column(f"s{k}").to_numpy() for k in range(len(self.mass))]).astype(np.float64)
+        share = self.mass / self.mass.sum()
+        emit += share + smoothing * ((n + 1) / (self.tokens + self.words + 1))[:, None]
+        emit /= self.mass + share * (self.words + 1) + smoothing
+        return Model(self.first.astype(np.float32), self.change.astype(np.float32), emit.astype(np.float32)), n
+
+
+def by_chunk(encoded: DataFrame, emitted: DataFrame, columns: list[str], rows, schema: str) -> DataFrame:
+    """Apply ``rows`` to the texts of each chunk and the rows of ``emitted`` for its vocabulary (zeros for unseen words)."""
+    vocabulary = encoded.where("vocabulary is not null").select("chunk", F.explode("vocabulary").alias("word"))
+    # Neither side has a size bound, so neither is broadcast, however small its file is.
+    known = vocabulary.join(emitted.hint("shuffle_hash"), "word", "left").na.fill(0)
+    return encoded.select("chunk", *columns).groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(rows, schema)
+
+
+def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed: int = 3, smoothing: float = 50.0) -> Trained:
+    """Train on the rows of ``encoded`` that are not held out: tasks count expected events and Spark adds them up.
+
+    Only first states and state changes come to the driver.
     """
-    draw = np.random.default_rng(seed)
-    emit = prior[:, None] * draw.gamma(2.0, size=(len(prior), states))
-    change = np.full((states, states), 0.5 / states) + np.eye(states) * 0.5
-    model = Model(np.full(states, 1 / states, np.float32), change.astype(np.float32), (emit / emit.sum(0)).astype(np.float32))
     names = [f"s{k}" for k in range(states)]
-    for _ in range(rounds):
-        def rows(batches, model=model):
-            # Rows 0 to the last symbol count emissions; then first states; then one row per state for changes.
-            total = np.zeros((len(prior) + 1 + states, states))
-            for batch in batches:
-                for flat, lengths in groups(batch.column(0), SPAN):
-                    first, changes, symbols, emitting = expected_counts(model, flat, lengths)
-                    order = np.argsort(symbols, kind="stable")
-                    used, starts = np.unique(symbols[order], return_index=True)
-                    total[used] += np.add.reduceat(emitting[order], starts, axis=0)
-                    total[len(prior)] += first
-                    total[len(prior) + 1:] += changes
+    counted = (encoded.where("vocabulary is not null").select(F.explode(F.arrays_zip("vocabulary", "counts")).alias("w"))
+               .groupBy(F.col("w.vocabulary").alias("word")).agg(F.sum("w.counts").alias("n")).where("n > 0"))
+    counts = stash(counted, "word_counts")
+
+    def draw(k: int) -> Column:
+        # Gamma-distributed with shape 2, from the word's hash alone.
+        parts = [(F.pmod(F.xxhash64("word", F.lit(seed), F.lit(2 * k + half)), F.lit(1 << 24)) + 1) / (1 << 24) for half in range(2)]
+        return -F.log(parts[0] * parts[1]) * F.col("n") / (2 * states)
+
+    emitted = counts.select("word", "n", *(draw(k).cast("float").alias(n) for k, n in enumerate(names)))
+    size = emitted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), *(F.coalesce(F.sum(n), F.lit(0.0)) for n in names)).first()
+    change = np.full((states, states), 0.5 / states) + np.eye(states) * 0.5
+    model = Trained(np.full(states, 1 / states), change, np.array(size[2:]) + 1e-9, size[1], size[0], emitted)
+
+    def counting(model: Trained):
+        def rows(texts, known):
+            own, n = model.of_chunk(known, smoothing)
+            total, first, changes = np.zeros((len(n), states)), np.zeros(states), np.zeros((states, states))
+            for flat, lengths in groups(texts.filter(pc.invert(texts.column("held_out"))).column("symbols"), SPAN):
+                begun, changed, symbols, emitting = expected_counts(own, flat, lengths)
+                order = np.argsort(symbols, kind="stable")
+                used, starts = np.unique(symbols[order], return_index=True)
+                total[used] += np.add.reduceat(emitting[order], starts, axis=0)
+                first += begun
+                changes += changed
             used = np.flatnonzero(total.sum(axis=1) > 0)
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k].astype(np.float32)) for k in range(states))],
-                                             ["event", *names])
-        found = (encoded.select("symbols").mapInArrow(rows, "event long, " + ", ".join(f"{n} float" for n in names))
-                 .groupBy("event").agg(*(F.sum(n).alias(n) for n in names)).collect())
-        total = np.zeros((len(prior) + 1 + states, states))
-        for row in found:
+            # One row per word; then first states, and one row per state for changes, numbered as events.
+            table = np.concatenate([total[used], first[None, :], changes]).astype(np.float32)
+            word = np.sort(known.column("word").to_numpy())[used]
+            return pa.table({"event": pa.array(np.append(np.full(len(used), -1), np.arange(states + 1)), pa.int32()),
+                             "word": np.append(word, np.zeros(states + 1, np.int64)), "n": np.append(n[used], np.zeros(states + 1, np.int64)),
+                             **{name: table[:, k] for k, name in enumerate(names)}})
+        return rows
+
+    for _ in range(rounds):
+        found = by_chunk(encoded, model.emitted, ["held_out", "symbols"], counting(model.without_table()),
+                         "event int, word long, n long, " + ", ".join(f"{n} float" for n in names))
+        found = stash(found.groupBy("event", "word").agg(F.max("n").alias("n"), *(F.sum(n).cast("float").alias(n) for n in names)),
+                      "emitted_words")
+        total = np.zeros((1 + states, states))
+        for row in found.where("event >= 0").select("event", *names).collect():
             total[row[0]] = row[1:]
-        emit = total[:len(prior)] + smoothing * prior[:, None]
-        first, change = total[len(prior)] + 1, total[len(prior) + 1:] + 1
-        model = Model((first / first.sum()).astype(np.float32), (change / change.sum(1, keepdims=True)).astype(np.float32),
-                      (emit / emit.sum(0)).astype(np.float32))
+        first, change = total[0] + 1, total[1:] + 1
+        model = Trained(first / first.sum(), change / change.sum(1, keepdims=True), total.sum(axis=0) + 1e-9, size[1], size[0],
+                        found.where("event < 0").drop("event"))
     return model
 
 
 def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", states: int = STATES,
-                rounds: int = 6) -> DataFrame:
+                rounds: int = 6, smoothing: float = 50.0) -> DataFrame:
     """Train on the rows that are not ``held_out`` and score all rows.
 
     A text's tokens are its words (runs of characters other than ASCII white
@@ -221,32 +266,23 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                              F.col(text_col).cast("binary").alias("text"))
-    counts = stash(count_words(texts.where("not held_out")), "word_counts")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    table, known = symbol_table(counts)
-    tail_tokens, tail_words = size.tokens - int(known.sum()), size.words - len(table)
-    # The last symbol stands for all rarer words and one unseen word.
-    prior = np.append(known + 1.0, tail_tokens + tail_words + 1.0) / (size.tokens + size.words + 1)
-    encoded = stash(encode(texts, table).withColumn("row", F.monotonically_increasing_id()), "encoded_texts")
-    model = baum_welch(encoded.where("not held_out"), prior, states, rounds)
-    log_known = np.append(np.log10(known + 1.0), 0.0)
-    log_all, log_tail = np.log10(size.tokens + size.words + 1.0), np.log10(tail_tokens + tail_words + 1.0)
-
-    def rows(batch):
-        scores, bases, sizes = [], [], []
-        for flat, lengths in groups(batch.column(1)):
+    encoded = stash(encode(texts), "encoded_texts")
+    trained = baum_welch(encoded, states, rounds, smoothing=smoothing)
+    light = trained.without_table()
+
+    def rows(texts, known):
+        model, n = light.of_chunk(known, smoothing)
+        logs = np.log10((n + 1) / (light.tokens + light.words + 1))
+        scores, bases, seen, sizes = [], [], [], []
+        for flat, lengths in groups(texts.column("symbols")):
+            starts = np.cumsum(lengths) - lengths
             scores.append(log_likelihoods(model, flat, lengths) / np.log(10))
-            bases.append(np.add.reduceat(log_known[flat], np.cumsum(lengths) - lengths) - lengths * log_all)
+            bases.append(np.add.reduceat(logs[flat], starts))
+            seen.append(np.add.reduceat((n[flat] > 0).astype(np.int64), starts))
             sizes.append(lengths)
-        yield {"row": batch.column(0), "path": np.concatenate(scores), "base": np.concatenate(bases), "n": np.concatenate(sizes)}
-
-    paths = map_arrow(encoded.select("row", "symbols"), rows, "row long, path double, base double, n long")
-    # Rarer words get their counts by a join. Neither side has a size bound, so
-    # neither is broadcast, however small its file is.
-    rare = encoded.select("row", F.explode("others").alias("word")).join(counts.hint("shuffle_hash"), "word", "left")
-    tail = rare.groupBy("row").agg(F.count("*").alias("others"), F.count("n").alias("seen"),
-                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("logs"))
-    joined = encoded.select("row", "doc_id", "held_out").join(paths, "row").join(tail, "row", "left").na.fill(0, ["others", "seen", "logs"])
-    return joined.select("doc_id", "held_out", F.col("n").alias("n_tokens"), (F.col("n") - F.col("others") + F.col("seen")).alias("n_known"),
-                         F.lit(size.tokens).cast("long").alias("train_tokens"), (F.col("base") + F.col("logs")).alias("base_score"),
-                         (F.col("path") + F.col("logs") - F.col("others") * log_tail).alias("score"))
+        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.concatenate(sizes),
+                         "n_known": np.concatenate(seen), "train_tokens": np.full(len(texts), light.tokens, np.int64),
+                         "base_score": np.concatenate(bases), "score": np.concatenate(scores)})
+
+    return by_chunk(encoded, trained.emitted, ["doc_id", "held_out", "symbols"], rows,
+                    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

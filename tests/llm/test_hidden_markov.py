@@ -43,8 +43,7 @@ def test_likelihood_and_counts_equal_sums_over_all_paths():
         assert np.allclose(emitting[symbols == symbol].sum(axis=0), expected)
 
 
-def test_scores_beat_counts_on_held_out_texts_and_odd_rows_have_scores(spark, monkeypatch):
-    monkeypatch.setattr(hmm, "SYMBOLS", 30)
+def test_scores_beat_counts_on_held_out_texts_and_odd_rows_have_scores(spark):
     rng = random.Random(5)
     kinds = [[f"a{i}" for i in range(25)], [f"b{i}" for i in range(25)]]
     rows = [(i, " ".join(rng.choices(kinds[i % 2], k=rng.randint(3, 60))), i % 5 == 0, 1.0) for i in range(400)]
@@ -67,6 +66,23 @@ def test_scores_beat_counts_on_held_out_texts_and_odd_rows_have_scores(spark, mo
     assert sum(r.score for r in tests) > sum(r.base_score for r in tests) + 0.2 * sum(r.n_tokens for r in tests)
 
 
+def test_rare_words_learn_their_own_states(spark):
+    """Words seen twice, beside thousands of commoner ones: each fits where its own kind stands, not just any rare word."""
+    rng, rows = random.Random(6), []
+    for kind in "ab":
+        rare = [f"{kind}{i}" for i in range(2000)] * 2
+        rng.shuffle(rare)
+        rows += [(0, " ".join(f"{kind}-{rng.randrange(3)} {w}" for w in rare[at:at + 20]), False) for at in range(0, len(rare), 20)]
+    common = [f"c{i}" for i in range(17000)] * 3
+    rows += [(0, " ".join(common[at:at + 500]), False) for at in range(0, len(common), 500)]
+    for i in range(0, 1000, 20):
+        rows += [(k, " ".join(f"a-{j % 3} {kind}{j}" for j in range(i, i + 20)), True) for k, kind in ((1, "a"), (2, "b"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string, test boolean")
+    found = hmm.score_texts(df, F.col("test")).where("held_out").groupBy("doc_id").agg(F.sum("score"), F.sum("base_score")).collect()
+    (_, fitting, base), (_, other, other_base) = sorted(found)
+    assert abs(base - other_base) < 1e-6 and fitting > other + 0.1 * 1000
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert hmm.score_texts(df, F.lit(False)).count() == 0
