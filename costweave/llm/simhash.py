@@ -7,7 +7,7 @@ common have fingerprints that differ in few bits.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from costweave.llm.common import hashed, map_arrow, words
 from costweave.session import stash
 
 BITS = 256
+# Texts are near from this likeness on: in ordinary texts, a few changed words in a hundred.
+NEAR = 0.95
 LANES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -73,35 +75,56 @@ def as_text(print_: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(print_[k]), 16, "0") for k in range(4))))
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, fixed: int = 1) -> DataFrame:
-    """Pairs (``query``, ``match``) of fingerprints at most ``radius`` bits apart, each other's equals included.
+def radius_of(least: float) -> int:
+    """The number of differing bits up to which two texts have at least the given ``likeness``."""
+    return int(np.arccos(least) * BITS / np.pi)
 
-    ``queries`` and ``prints`` have a column ``print`` without repeats. The
-    digits are cut into ``radius + fixed`` blocks. However ``radius`` bits
-    differ, ``fixed`` blocks are equal, so one table per choice of ``fixed``
-    blocks, keyed by them, finds every pair.
-    """
-    count = radius + fixed
-    cuts = [round(k * BITS / 4 / count) for k in range(count + 1)]
 
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        digits = as_text(F.col("print"))
-        keys = [F.concat(F.lit(f"{table}:"), *(F.substring(digits, cuts[b] + 1, cuts[b + 1] - cuts[b]) for b in blocks))
-                for table, blocks in enumerate(combinations(range(count), fixed))]
-        return df.select(F.col("print").alias(name), F.explode(F.array(*[F.xxhash64(k) for k in keys])).alias("key"))
+def _part(print_: Column, bits: int, turned: int = 0) -> list[Column]:
+    """The integers of a fingerprint with only the given bits kept, those in ``turned`` inverted."""
+    def lane(value: int, k: int) -> Column:
+        return F.lit(int.from_bytes((value >> 64 * k & (1 << 64) - 1).to_bytes(8), signed=True)).cast("long")
+    return [print_[k].bitwiseXOR(lane(turned, k)).bitwiseAND(lane(bits, k)) for k in range(4) if bits >> 64 * k & (1 << 64) - 1]
 
-    return (keyed(prints, "match").join(keyed(queries, "query"), "key").where(distance(F.col("query"), F.col("match")) <= radius)
-            .select("query", "match").distinct())
 
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, fixed: int = 1, turns: int = 0) -> DataFrame:
+    """Pairs (``query``, ``match``) of fingerprints at most ``radius`` bits apart, each other's equals included.
 
-def compare_versions(texts: DataFrame, every: int = 50) -> DataFrame:
+    ``queries`` and ``prints`` have a column ``print`` without repeats. The
+    bits are cut into blocks, so many that ``fixed`` of them differ in at most
+    ``turns`` bits each, however ``radius`` bits are spread. So one table per
+    choice of ``fixed`` blocks, keyed by them, finds every pair; it is asked for
+    a query's own blocks and for those with up to ``turns`` bits inverted. More
+    turns allow fewer and longer blocks, at the cost of more keys per query.
+    """
+    count = radius // (turns + 1) + fixed
+    cuts = [round(k * BITS / count) for k in range(count + 1)]
+    blocks = [[1 << bit for bit in range(cuts[k], cuts[k + 1])] for k in range(count)]
+
+    def keyed(df: DataFrame, name: str, turns: int) -> DataFrame:
+        inverted = [[sum(bits) for n in range(turns + 1) for bits in combinations(block, n)] for block in blocks]
+        keys = [F.struct(F.lit(chosen[-1]).alias("last"),
+                         F.xxhash64(F.lit(table), *_part(F.col("print"), sum(sum(blocks[b]) for b in chosen), sum(turned))).alias("key"))
+                for table, chosen in enumerate(combinations(range(count), fixed)) for turned in product(*(inverted[b] for b in chosen))]
+        return df.select(F.col("print").alias(name), F.inline(F.array(*keys)))
+
+    query, match = F.col("query"), F.col("match")
+    # A pair counts in the first table where it meets: no other block up to the last chosen one is as near.
+    alike = [sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(_part(query, sum(b)), _part(match, sum(b)), strict=True)), F.lit(0)) <= turns
+             for b in blocks]
+    met = sum((((F.col("last") >= k) & near).cast("int") for k, near in enumerate(alike)), F.lit(0))
+    return (keyed(prints, "match", 0).join(keyed(queries, "query", turns), ["last", "key"])
+            .where((distance(query, match) <= radius) & (met == fixed)).select("query", "match").distinct())
+
+
+def compare_versions(texts: DataFrame, every: int = 50, least: float = NEAR) -> DataFrame:
     """How near each text's fingerprint is to that of its edited version and of the next document.
 
     ``texts`` has ``doc_id``, ``next_id``, ``text`` and ``edited``. Returns
     ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited``, ``near_next`` and, for ids
     divisible by ``every``, ``near_documents``: how many documents, itself
-    included, have a fingerprint at most 3 bits away.
+    included, have a ``likeness`` of at least ``least``.
     """
     known = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                          "text", "edited")
@@ -109,7 +132,7 @@ def compare_versions(texts: DataFrame, every: int = 50) -> DataFrame:
     following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.first("print").alias("next_print"))
     copies = prints.groupBy("print").agg(F.count("*").alias("copies"))
     asked = prints.where(F.col("doc_id") % every == 0).select("print").distinct()
-    near = (within_radius(asked, copies.select("print")).join(copies.withColumnRenamed("print", "match"), "match")
+    near = (within_radius(asked, copies.select("print"), radius_of(least), turns=1).join(copies.withColumnRenamed("print", "match"), "match")
             .groupBy(F.col("query").alias("print")).agg(F.sum("copies").alias("near_documents")))
     return (prints.join(following, "next_id", "left").join(near, "print", "left")
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"),

@@ -28,6 +28,30 @@ def test_search_finds_every_print_within_the_radius(spark):
                          if sum(x != y for x, y in zip(bits(a), bits(b), strict=True)) <= radius}
 
 
+def test_wide_search_finds_every_print_within_the_radius(spark):
+    rng = random.Random(10)
+    prints = {tuple(rng.getrandbits(64) - 2**63 for _ in range(4)) for _ in range(30)}
+    for own in list(prints):
+        for _ in range(4):
+            near = list(own)
+            for place in rng.sample(range(256), rng.randint(15, 30)):
+                near[place // 64] ^= -2**63 if place % 64 == 63 else 1 << place % 64
+            prints.add(tuple(near))
+    df = spark.createDataFrame([(list(p),) for p in prints], "print array<long>")
+    for radius, fixed, turns in ((25, 1, 1), (12, 1, 1)):
+        found = [(tuple(r.query), tuple(r.match)) for r in simhash.within_radius(df, df, radius, fixed, turns).collect()]
+        assert sorted(found) == sorted((a, b) for a in prints for b in prints
+                                       if sum(x != y for x, y in zip(bits(a), bits(b), strict=True)) <= radius)
+
+
+def test_copies_with_one_word_replaced_are_near(spark):
+    rng = random.Random(11)
+    texts = [[f"w{rng.randrange(3000)}" for _ in range(200)] for _ in range(20)]
+    rows = [(2 * i + k, 0, " ".join(t[:90] + ["other"] * k + t[90 + k:]), "") for i, t in enumerate(texts) for k in range(2)]
+    found = simhash.compare_versions(spark.createDataFrame(rows, SCHEMA), every=1).collect()
+    assert [r.near_documents for r in found] == [2] * 40
+
+
 def test_edits_are_nearer_than_other_texts(spark):
     rng = random.Random(9)
     texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randint(40, 300))) for _ in range(100)]
