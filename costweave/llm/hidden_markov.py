@@ -20,8 +20,6 @@ from costweave.llm.common import hashed, map_arrow, words
 from costweave.session import stash
 
 STATES = 12
-# Training cuts longer texts into spans of this many words.
-SPAN = 256
 # Words handled at once.
 GROUP = 1 << 19
 # Stands for the end of a text; no word hashes to it but by a chance of 2**-64.
@@ -143,13 +141,12 @@ def encode(texts: DataFrame) -> DataFrame:
                      "chunk long, doc_id long, held_out boolean, symbols binary, vocabulary array<long>, counts array<long>")
 
 
-def groups(column: pa.Array, span: int | None = None):
-    """Symbol sequences in groups of about ``GROUP`` words: flat symbols and lengths, cut to ``span`` if given."""
+def groups(column: pa.Array):
+    """Symbol sequences in groups of about ``GROUP`` words: flat symbols and lengths. No text is cut."""
     held, size = [], 0
     for value in column:
         sequence = np.frombuffer(value.as_buffer(), "<u4")
-        parts = [sequence[k:k + span] for k in range(0, len(sequence), span)] if span else [sequence]
-        held += parts
+        held.append(sequence)
         size += len(sequence)
         if size > GROUP:
             yield np.concatenate(held), np.array([len(p) for p in held], np.int64)
@@ -223,7 +220,7 @@ def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed:
         def rows(texts, known):
             own, n = model.of_chunk(known, smoothing)
             total, first, changes = np.zeros((len(n), states)), np.zeros(states), np.zeros((states, states))
-            for flat, lengths in groups(texts.filter(pc.invert(texts.column("held_out"))).column("symbols"), SPAN):
+            for flat, lengths in groups(texts.filter(pc.invert(texts.column("held_out"))).column("symbols")):
                 begun, changed, symbols, emitting = expected_counts(own, flat, lengths)
                 order = np.argsort(symbols, kind="stable")
                 used, starts = np.unique(symbols[order], return_index=True)

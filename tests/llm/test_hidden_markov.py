@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from costweave.llm import hidden_markov as hmm
+from costweave.session import stash
 
 
 def small_model(states=3, symbols=4, seed=0):
@@ -83,6 +84,13 @@ def test_rare_words_learn_their_own_states(spark):
     assert abs(base - other_base) < 1e-6 and fitting > other + 0.1 * 1000
 
 
+def test_first_states_come_from_the_starts_of_texts_alone(spark):
+    text = "a " * 256 + "b " * 256
+    df = spark.createDataFrame([(i, False, text.encode()) for i in range(40)], "doc_id long, held_out boolean, text binary")
+    model = hmm.baum_welch(stash(hmm.encode(df), "texts"), states=2)
+    assert model.first.max() > 0.9
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert hmm.score_texts(df, F.lit(False)).count() == 0
