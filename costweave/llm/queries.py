@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import exact_dedup, hidden_markov, mixing, near_dedup, packing, site_lines, token_files, toxicity
+from costweave.llm import exact_dedup, hidden_markov, mixing, near_dedup, packing, site_lines, token_files, toxicity, whitening
 from costweave.llm.common import fold
 from costweave.llm.tokenizing import tokenizer_file
 from costweave.session import scratch_path
@@ -61,3 +61,14 @@ def site_line_report(spark: SparkSession, base: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """A training stream over all documents in which small sources are read up to twice."""
     return mixing.mix(read_table(spark, base, "documents"), max_repetition=2.0).select("doc_id", "source", "pass_no", "position")
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings along their 32 widest components, one row for each of them."""
+    blocks = whitening.grid_blocks(read_table(spark, base, "embeddings"), scale=64)
+    model = whitening.fit(blocks, components=32)
+    shares = F.array(*[F.lit(float(share)) for share in model.explained]) if model else F.array().cast("array<double>")
+    rows = whitening.whiten(blocks, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
+                       F.lit(model.identity_error if model else 0.0).alias("identity_error"))
