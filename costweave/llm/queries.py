@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costweave.llm import exact_dedup, hidden_markov, mixing, near_dedup, packing, site_lines, token_files, toxicity, whitening
+from costweave.llm import (exact_dedup, hidden_markov, main_text, mixing, near_dedup, packing, site_lines, token_files, toxicity,
+                           whitening)
 from costweave.llm.common import fold
 from costweave.llm.tokenizing import tokenizer_file
 from costweave.session import scratch_path
@@ -72,3 +73,9 @@ def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
                        "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"),
                        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page and its length."""
+    texts = main_text.extract_main_text(read_table(spark, base, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
