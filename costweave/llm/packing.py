@@ -85,7 +85,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, window: int
                 for column, value in zip(out, (doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece), strict=True):
                     column.append(value)
             size += len(ids)
-            if size > 1 << 25:
+            if size > 1 << 22:
                 yield columns(out)
                 out, size = [[] for _ in range(5)], 0
         yield columns(out)

@@ -8,9 +8,11 @@ out of most of the encoding.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
+from contextlib import suppress
 from functools import lru_cache
 
 # A run of white space with the word after it, or white space at the end.
@@ -33,7 +35,7 @@ class PieceEncoder(dict):
     characters it holds; when full it is emptied.
     """
 
-    def __init__(self, path: str, cache_chars: int = 8_000_000):
+    def __init__(self, path: str, cache_chars: int = 3_000_000):
         super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -100,7 +102,12 @@ class PieceEncoder(dict):
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
-    """The encoder of a tokenizer file, kept for the life of the Python worker."""
+    """The encoder of a tokenizer file, kept for the life of the Python worker.
+
+    Workers live on from job to job and share the executor's memory, so what earlier jobs freed goes back to the system first.
+    """
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
     return PieceEncoder(path)
 
 

@@ -88,7 +88,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, rank: int = 4, min_docu
     toxic = labels == 1
     if not len(kept) or toxic.all() or not toxic.any():
         model.factors[:] = 0
-        model.bias = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)))
+        model.bias = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1)))
         return model
     importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     index, starts = model.known(documents)
@@ -124,7 +124,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     The labelled ids are drawn by their hash, other labels and NULL left out.
     The sample is bounded, so it is broadcast to the documents and the fit runs
-    in one task; only the model comes back.
+    in one task; only the model comes back. Without labels no text counts as toxic.
     """
     def drawn(label: int, size: int) -> DataFrame:
         own = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("_id"), F.lit(label).alias("label"))
@@ -140,7 +140,8 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
             documents += [terms(text.as_py()) for text in batch.column(0)]
             labels += batch.column(1).to_pylist()
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(documents, np.array(labels)))], pa.binary())})
-    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first().model)
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], np.zeros(0))
 
 
 def score(documents: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
