@@ -17,6 +17,9 @@ from costweave.schemas import ALLOCATED_PUBLISHED, PUBLISHED_COLUMNS, published_
 from costweave.session import scratch_path, stash
 from costweave.sources.csv_io import read_csv, write_quoted_csv
 
+# When the history that ``restate_changed_months`` brings up to date was published.
+PUBLISHED_AT = dt.datetime(2017, 12, 2)
+
 
 def allocated_versions(spark: SparkSession, base: str) -> DataFrame:
     """Every delivery allocated; estimated and final versions written to separate outputs."""
@@ -33,15 +36,16 @@ def promotable_months(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_bill_versions(spark: SparkSession, base: str) -> DataFrame:
     """One version per bill: the latest final, else the latest estimate."""
-    stages = BillStages(spark, base)
-    return V.resolve_bill_versions(stages.versions, stages.estimated_flags)
+    return BillStages(spark, base).resolved()
 
 
-def rebuild_history(spark: SparkSession, base: str) -> DataFrame:
-    """Reload the whole history from all versions and update the marker."""
-    stages = BillStages(spark, base)
-    resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
-    root = scratch_path(spark, "history")
+def rebuild_history(spark: SparkSession, base: str, as_of: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Reload the whole history from the deliveries made by ``as_of`` (all if None) and update the marker.
+
+    ``root`` is the folder that holds ``history`` and ``marker``; without it a new history is started.
+    """
+    resolved = BillStages(spark, base, as_of=as_of).resolved()
+    root = root or scratch_path(spark, "history")
     H.overwrite_history(resolved, f"{root}/history")
     history = H.read_history(spark, f"{root}/history", H.history_schema(resolved))
     H.write_marker(history, f"{root}/marker")
@@ -58,10 +62,9 @@ def restate_month(spark: SparkSession, base: str, month: str = "2017-11", root:
 
     ``root`` is the folder that holds ``history`` and ``marker``; without it a new history is started.
     """
-    stages = BillStages(spark, base)
-    resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
+    resolved = BillStages(spark, base).resolved([month])
     path = f"{root or scratch_path(spark, 'history')}/history"
-    H.replace_months(spark, resolved.where(F.col("bill_month") == month), [month], path)
+    H.replace_months(spark, resolved, [month], path)
     return H.read_history(spark, path, H.history_schema(resolved)).where(F.col("bill_month") == month)
 
 
@@ -73,9 +76,29 @@ def refresh_latest(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFAUL
     """
     stages = BillStages(spark, base)
     months = scopes.scope_months(spark, "open", as_of, stages.files, stages.items)
-    resolved = V.resolve_bill_versions(stages.versions, stages.estimated_flags)
     root = root or scratch_path(spark, "history")
-    return H.publish_scope(spark, resolved, months, f"{root}/history", f"{root}/marker")
+    return H.publish_scope(spark, stages.resolved(months), months, f"{root}/history", f"{root}/marker")
+
+
+def restate_changed_months(spark: SparkSession, base: str, published_at: dt.datetime = PUBLISHED_AT,
+                           as_of: dt.datetime = H.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Find published bills that later deliveries have made out of date, and republish only their months.
+
+    Late bills replace estimates, and tags that first appear in a later bill
+    flow back to earlier months. Returns every bill with what changed (see
+    ``history.changed_bills``). ``root`` is the folder that holds ``history``
+    and ``marker``; without it a history of the deliveries made by
+    ``published_at`` is published first.
+    """
+    if root is None:
+        root = scratch_path(spark, "history")
+        rebuild_history(spark, base, published_at, root)
+    resolved = stash(BillStages(spark, base, as_of=as_of).resolved(), "resolved")
+    published = H.read_history(spark, f"{root}/history", H.history_schema(resolved))
+    changes = stash(H.changed_bills(published, resolved), "changed_bills")
+    months = [row.bill_month for row in changes.where("status != 'same'").select("bill_month").distinct().collect()]
+    H.publish_scope(spark, resolved, months, f"{root}/history", f"{root}/marker")
+    return changes
 
 
 def merge_history(spark: SparkSession, base: str, first_month: str = "2016-01",
@@ -97,8 +120,7 @@ def estimate_vs_final_delta(spark: SparkSession, base: str) -> DataFrame:
 
 def month_over_month_change(spark: SparkSession, base: str) -> DataFrame:
     """Each project's cost against the previous month, over the resolved history."""
-    stages = BillStages(spark, base)
-    return reports.month_over_month_change(V.resolve_bill_versions(stages.versions, stages.estimated_flags))
+    return reports.month_over_month_change(BillStages(spark, base).resolved())
 
 
 def scan_month_scope(spark: SparkSession, base: str, as_of: dt.datetime = H.DEFAULT_AS_OF,

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from costweave.functions.timefmt import ntz_literal
 from costweave.operators import allocate as A
 from costweave.operators import ingest, trace
-from costweave.schemas import DEFAULT_PROJECT
+from costweave.operators import versions as V
+from costweave.schemas import ALLOCATED_COLUMNS, DEFAULT_PROJECT, VERSION_COLUMNS
 from costweave.session import stash
 from costweave.sources import tables
 
@@ -156,30 +157,38 @@ class BillStages:
     @cached_property
     def allocated(self) -> DataFrame:
         """The fully allocated bill of every current delivery."""
-        from costweave.schemas import ALLOCATED_COLUMNS
         return self.amortized.select(*ALLOCATED_COLUMNS)
 
     @cached_property
     def estimated_flags(self) -> DataFrame:
         """Per delivery: whether any of its charge lines carries the 'Estimated' invoice id."""
-        from costweave.operators.versions import estimated_flags
-        return estimated_flags(self.items, self.files)
+        return self._keep(V.estimated_flags(self.items, self.files), "estimated_flags")
 
     @cached_property
     def versions(self) -> DataFrame:
         """Every delivery allocated as if current, flagged estimated or final."""
-        from costweave.operators.versions import VERSION_KEY
+        return self.allocated_deliveries(self.files)
+
+    def resolved(self, months: list[str] | None = None) -> DataFrame:
+        """One version per bill (of ``months``): only the deliveries that are published get allocated."""
+        chosen = V.chosen_deliveries(self.estimated_flags)
+        if months is not None:
+            chosen = chosen.where(F.col("bill_month").isin(*months))
+        return self.allocated_deliveries(self.files.join(chosen.select("file_id"), "file_id", "left_semi"))
+
+    def allocated_deliveries(self, files: DataFrame) -> DataFrame:
+        """The deliveries in ``files``, each allocated as if it were current."""
         current = self.repair_table.select(*trace.RESOURCE_KEY, "fill")
         if self.seed is not None:
             # Rule 4 of the scope's last month reads the stored traced month after the scope.
             seeded = trace.seed_tags(self.seed).select(*trace.RESOURCE_KEY, F.col("seed").alias("fill"))
             current = current.unionByName(seeded.join(current.select(*trace.RESOURCE_KEY),
                                                       trace.RESOURCE_KEY, "left_anti"))
-        traced = self._keep(trace.trace_versions(self.all_versions_normalized, current, self.overrides),
-                            "versions_traced")
-        allocated = A.allocate(traced, self.cost_tags, key=VERSION_KEY, classes=self.classes)
+        lines = ingest.normalize_bills(self.items, files, self.default_project)
+        traced = self._keep(trace.trace_versions(lines, current, self.overrides), "versions_traced")
+        classes = self._keep(A.classification_table(traced), "version_classes")
+        allocated = A.allocate(traced, self.cost_tags, key=V.VERSION_KEY, classes=classes)
         flags = self.estimated_flags.select("file_id", "is_estimated")
-        from costweave.schemas import VERSION_COLUMNS
         return allocated.join(flags, "file_id", "left").select(*VERSION_COLUMNS)
 
 

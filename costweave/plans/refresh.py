@@ -11,9 +11,9 @@ Steps, all months of the scope in one plan each:
 6. resolve one version per bill and replace those months in history, then
    update the freshness marker.
 
-Every output is written whole to its own folder before the history swap,
-and history months are replaced by dynamic partition overwrite, so a failed
-run publishes nothing half-written and a rerun changes nothing.
+Every output is written whole to its own folder before the history is
+switched to the new months at once, so a failed run publishes nothing
+half-written and a rerun changes nothing.
 """
 
 from __future__ import annotations
