@@ -57,9 +57,14 @@ def with_headers(items: DataFrame, files: DataFrame, extra=()) -> DataFrame:
     instead of the header list. The planner broadcasts the file table from its
     measured size.
     """
-    flags = [F.array_contains(F.col("header_columns"), header).alias(declared_flag(column))
-             for header, column in USER_TAGS]
-    return items.join(files.select("file_id", *flags, *extra), "file_id", "inner")
+    flagged = with_header_flags(files.select("file_id", "header_columns", *extra)).drop("header_columns")
+    return items.join(flagged, "file_id", "inner")
+
+
+def with_header_flags(rows: DataFrame) -> DataFrame:
+    """Add one flag per user tag column: is it among the row's ``header_columns``?"""
+    return rows.select("*", *[F.array_contains(F.col("header_columns"), header).alias(declared_flag(column))
+                              for header, column in USER_TAGS])
 
 
 def align_tag_columns(items: DataFrame, default_project: str = DEFAULT_PROJECT) -> DataFrame:

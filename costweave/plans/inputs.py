@@ -19,7 +19,7 @@ from costweave.operators import ingest, trace
 from costweave.operators import versions as V
 from costweave.schemas import ALLOCATED_COLUMNS, DEFAULT_PROJECT, VERSION_COLUMNS
 from costweave.session import stash
-from costweave.sources import tables
+from costweave.sources import tables, tag_lists
 
 
 # Repair tables up to this many rows (one per payer, month and resource, a few
@@ -32,9 +32,10 @@ class BillStages:
 
     def __init__(self, spark: SparkSession, base: str, default_project: str = DEFAULT_PROJECT,
                  materialize: bool = True, as_of=None, months: list[str] | None = None,
-                 seed: DataFrame | None = None):
+                 seed: DataFrame | None = None, lists: str | None = None):
         """``as_of`` hides deliveries made after it; ``months`` limits the bill months read;
-        ``seed`` is a stored traced bill of the month after ``months`` (tags flow back from it)."""
+        ``seed`` is a stored traced bill of the month after ``months`` (tags flow back from it);
+        ``lists`` is a folder with the hand-kept CSV lists, used in place of the tables."""
         self.spark = spark
         self.base = base
         self.default_project = default_project
@@ -42,6 +43,7 @@ class BillStages:
         self.as_of = as_of
         self.months = months
         self.seed = seed
+        self.lists = lists
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate that several branches read, unless running fully lazy."""
@@ -71,11 +73,11 @@ class BillStages:
 
     @cached_property
     def overrides(self) -> DataFrame:
-        return self.table("resource_overrides")
+        return tag_lists.override_list(self.spark, self.lists) if self.lists else self.table("resource_overrides")
 
     @cached_property
     def cost_tags(self) -> DataFrame:
-        return self.table("cost_tags")
+        return tag_lists.cost_tag_list(self.spark, self.lists) if self.lists else self.table("cost_tags")
 
     @cached_property
     def normalized(self) -> DataFrame:
