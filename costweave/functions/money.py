@@ -16,9 +16,14 @@ MONEY_DECIMAL = "decimal(38,10)"
 USAGE_DECIMAL = "decimal(38,20)"
 
 
+def money_sum(col: Column) -> Column:
+    """Exact sum of money as a decimal, for sums that are added up again later."""
+    return F.sum(col.cast(MONEY_DECIMAL))
+
+
 def exact_sum(col: Column) -> Column:
     """Order-independent sum of a double column, returned as a double (NULL over no values)."""
-    return F.sum(col.cast(MONEY_DECIMAL)).cast("double")
+    return money_sum(col).cast("double")
 
 
 def exact_sum_or_zero(col: Column) -> Column:
