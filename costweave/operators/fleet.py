@@ -231,3 +231,42 @@ def untagged_instance_cost(reservations: DataFrame, allocated: DataFrame) -> Dat
     return (kept.withColumn("bill_month", latest).join(cost, "instance_id", "left")
             .select("account_id", "instance_id", "instance_type", "bill_month",
                     F.coalesce("month_cost", F.lit(0.0)).alias("month_cost")))
+
+
+def stopped_volumes(volumes: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Volumes whose attachments all lead to stopped instances of the snapshot."""
+    states = distinct_instances(reservations).select("instance_id", F.col("state.name").alias("state"))
+    attached = volumes.select("account_id", "volume_id", F.explode("attachments.instance_id").alias("instance_id"))
+    stopped = F.every(F.coalesce(F.col("state") == "stopped", F.lit(False)))
+    found = attached.join(states, "instance_id", "left").groupBy("account_id", "volume_id").agg(stopped.alias("stopped"))
+    return found.where("stopped").drop("stopped")
+
+
+def idle_resources(volumes: DataFrame, addresses: DataFrame, balancers: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Resources nobody uses: ``kind``, account and id, and the ``bill_key`` that their bill lines carry (see ``bill_key``)."""
+    def rows(kind: str, found: DataFrame, name: str, key: Column) -> DataFrame:
+        return found.select(F.lit(kind).alias("kind"), "account_id", F.col(name).alias("resource_id"), key.alias("bill_key"))
+
+    empty = balancers.where(F.coalesce(F.size("instances"), F.lit(0)) <= 0).dropDuplicates(["account_id", "load_balancer_name"])
+    return (rows("unattached_volume", unattached_volumes(volumes), "volume_id", F.col("volume_id"))
+            .unionByName(rows("stopped_volume", stopped_volumes(volumes, reservations), "volume_id", F.col("volume_id")))
+            .unionByName(rows("idle_address", idle_elastic_ips(addresses), "public_ip", F.coalesce("allocation_id", "public_ip")))
+            .unionByName(rows("empty_balancer", empty, "load_balancer_name",
+                              F.concat("account_id", F.lit(BALANCER_MARKER), "load_balancer_name"))))
+
+
+BALANCER_MARKER = ":loadbalancer/"
+
+
+def bill_key(resource_id: Column) -> Column:
+    """The part of a billed resource id that names the resource: a balancer's account and name, else the whole id."""
+    balancer = F.regexp_extract(resource_id, f"(?s)([^:]*{BALANCER_MARKER}.*)$", 1)
+    return F.when(F.contains(resource_id, F.lit(BALANCER_MARKER)), balancer).otherwise(resource_id)
+
+
+def idle_spend(idle: DataFrame, traced: DataFrame) -> DataFrame:
+    """What each idle resource costs in the bill lines ``traced``; resources without lines cost nothing."""
+    spend = (traced.where(F.col("resource_id").isNotNull()).groupBy(bill_key(F.col("resource_id")).alias("bill_key"))
+             .agg(exact_sum(F.col("unblended_cost")).alias("cost"), F.count("*").alias("line_count"), F.min("project").alias("project")))
+    return idle.join(spend, "bill_key", "left").select("kind", "account_id", "resource_id", F.coalesce("cost", F.lit(0.0)).alias("cost"),
+                                                       F.coalesce("line_count", F.lit(0)).alias("line_count"), "project")
