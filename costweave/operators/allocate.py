@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions import classify as C
-from costweave.functions.money import MONEY_DECIMAL, USAGE_DECIMAL, exact_sum, exact_sum_or_zero
+from costweave.functions.money import MONEY_DECIMAL, exact_sum, exact_sum_or_zero, usage_sums, usage_total
 from costweave.functions.text import null_if_na
 from costweave.functions.timefmt import hours_between
 from costweave.schemas import ALLOCATED_COLUMNS
@@ -228,7 +228,7 @@ def pool_splits(lines: DataFrame, key=BILL_KEY, vat_descriptions=(C.VAT_DESCRIPT
                          F.coalesce(F.col("item_description").isin(*vat_descriptions), F.lit(False)).alias("is_vat")
                          ).agg(
         F.sum(F.col("unblended_cost").cast(MONEY_DECIMAL)).alias("cost"),
-        F.sum(F.when(usage_line, F.col("instance_usage")).cast(USAGE_DECIMAL)).alias("usage"),
+        *usage_sums(F.when(usage_line, F.col("instance_usage"))),
         F.max("usage_start").alias("max_start"),
         F.min("usage_start").alias("min_start"),
         F.max("usage_end").alias("max_end"),
@@ -240,7 +240,7 @@ def pool_stats_from_splits(splits: DataFrame, key=BILL_KEY) -> DataFrame:
     return splits.groupBy(*key, *POOL_KEY[2:]).agg(
         F.sum("cost").cast("double").alias("pool_cost"),
         F.sum(F.when(~F.col("is_usage"), F.col("cost"))).cast("double").alias("fee_cost"),
-        F.sum(F.when(F.col("is_usage"), F.col("usage"))).cast("double").alias("pool_usage"),
+        usage_total(F.sum("usage_whole"), F.sum("usage_part")).alias("pool_usage"),
         F.coalesce(F.sum(F.when(F.col("is_usage"), F.col("rows"))), F.lit(0)).cast("bigint").alias("usage_rows"),
         F.coalesce(F.sum(F.when(~F.col("is_usage"), F.col("rows"))), F.lit(0)).cast("bigint").alias("fee_rows"))
 
@@ -249,7 +249,7 @@ def pools_from_splits(splits: DataFrame, key=BILL_KEY) -> DataFrame:
     """Per pool: its cost and the usage of its usage lines (NULL when none)."""
     return splits.groupBy(*key, *POOL_KEY[2:]).agg(
         F.sum("cost").cast("double").alias("pool_cost"),
-        F.sum(F.when(F.col("is_usage"), F.col("usage"))).cast("double").alias("pool_usage"))
+        usage_total(F.sum("usage_whole"), F.sum("usage_part")).alias("pool_usage"))
 
 
 def _pooled(pool_usage: Column) -> Column:
@@ -270,7 +270,7 @@ def figures_from_splits(splits: DataFrame, pools: DataFrame, key=BILL_KEY,
     nullsafe = [splits[c].eqNullSafe(pools[c]) for c in pool_key]
     joined = splits.join(pools, nullsafe, "left").select(splits["*"], pools["pool_cost"], pools["pool_usage"])
     adjusted = (F.when(~_pooled(F.col("pool_usage")), F.col("cost").cast("double"))
-                .when(F.col("is_usage"), F.col("usage").cast("double") * F.col("pool_cost") / F.col("pool_usage"))
+                .when(F.col("is_usage"), usage_total(F.col("usage_whole"), F.col("usage_part")) * F.col("pool_cost") / F.col("pool_usage"))
                 .otherwise(F.lit(0.0)))
     with_adj = joined.withColumn("adj", adjusted)
     return with_adj.groupBy(*key).agg(

@@ -76,3 +76,16 @@ def test_pool_without_usage_keeps_unblended(spark):
             ("p", "2024-01", 1, 1, 1, EC2, "BoxUsage:m4.large", "Linux", 3.0, 7.0, None, None, None, None)]
     lines = A.amortize_costs(A.classify(spark.createDataFrame(rows, SCHEMA)))
     assert sorted(r.adjusted_cost for r in lines.collect()) == [5.0, 7.0]
+
+
+def test_tiny_and_huge_usage_share_their_pool_cost(spark):
+    """A pool's cost follows usage, whether it counts a few bytes in gigabytes or very many requests."""
+    for unit in (1e-10, 1.0, 1e20):
+        rows = [("p", "2024-01", "S3", "S3", "s", "r-1", unit, 3.0, "a"), ("p", "2024-01", "S3", "S3", "s", "r-2", 3 * unit, 1.0, "b"),
+                ("p", "2024-01", "S3", "S3", "s", "r-3", None, 0.0, "c"), ("p", "2024-01", "S3", "S3", "s", None, None, 4.0, "d")]
+        lines = spark.createDataFrame(rows, "payer_account_id string, bill_month string, product_name string, platform string, "
+                                      "instance_series string, resource_id string, instance_usage double, unblended_cost double, project string")
+        stamps = [F.lit(None).cast("timestamp_ntz").alias(c) for c in ("usage_start", "usage_end")]
+        lines = lines.select("*", *stamps, F.lit("storage").alias("item_description"))
+        found = A.apply_allocation(lines, A.allocation_table(A.pool_splits(lines))).collect()
+        assert {row.project: row.adjusted_cost and round(row.adjusted_cost, 9) for row in found} == {"a": 2.0, "b": 6.0, "c": None, "d": 0.0}
