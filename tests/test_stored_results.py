@@ -2,7 +2,7 @@
 
 from costweave.operators.checks import write_quarantine
 from costweave.operators.legacy import EXTRACT_COLUMNS, export_extract
-from costweave.plans import billing_jobs, history_jobs
+from costweave.plans import billing_jobs, history, history_jobs
 
 
 def test_legacy_extract_files(spark, tmp_path):
@@ -39,11 +39,13 @@ def test_allocated_bill_is_stored_by_month(spark, data_dir):
 
 def test_restating_a_month_keeps_the_rest_of_an_existing_history(spark, data_dir, tmp_path):
     base, root = f"{data_dir}/sf0.001", str(tmp_path)
+    restated = history_jobs.restate_month(spark, base, "2017-10", root)
 
     def months():
-        return {r.bill_month: r["count"] for r in spark.read.parquet(f"{root}/history").groupBy("bill_month").count().collect()}
+        stored = history.read_history(spark, f"{root}/history", restated.schema)
+        return {r.bill_month: r["count"] for r in stored.groupBy("bill_month").count().collect()}
 
-    first = history_jobs.restate_month(spark, base, "2017-10", root).count()
+    first = restated.count()
     second = history_jobs.restate_month(spark, base, "2017-11", root).count()
     assert first and second and months() == {"2017-10": first, "2017-11": second}
     history_jobs.restate_month(spark, base, "2017-10", root)
