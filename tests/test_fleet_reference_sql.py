@@ -22,6 +22,16 @@ CASES = [
     (history_jobs.resolve_bill_versions, ref.RESOLVED_VERSIONS),
     (history_jobs.refresh_latest, ref.OPEN_MONTHS_REFRESH),
     (history_jobs.estimate_vs_final_delta, ref.ESTIMATE_FINAL_DELTA),
+    (fleet_jobs.flatten_reservations, fref.FLAT_RESERVATIONS),
+    (fleet_jobs.idle_elastic_ips, fref.IDLE_ADDRESSES),
+    (fleet_jobs.instance_bill_tag_mismatch, ref.INSTANCE_BILL_TAG_MISMATCH),
+    (fleet_jobs.untagged_instance_cost, ref.UNTAGGED_INSTANCE_COST),
+    (history_jobs.rebuild_history, ref.RESOLVED_VERSIONS),
+    (history_jobs.merge_history, ref.MERGED_FINAL_BILLS),
+    (history_jobs.month_over_month_change, ref.MONTH_OVER_MONTH),
+    (history_jobs.scan_month_scope, ref.SCOPE_MONTHS),
+    (history_jobs.export_month_csv, ref.EXPORTED_MONTHS),
+    (history_jobs.append_bill_exports, ref.APPENDED_EXPORT_ROWS),
 ]
 
 

@@ -38,6 +38,14 @@ CASES = [
     ("heavy_hitter_resources", ref.HEAVY_HITTER_RESOURCES),
     ("daily_cost_by_account", ref.DAILY_ACCOUNT_COST),
     ("null_rate_extract", ref.NULL_RATE_LINES),
+    ("force_product_project", ref.FORCED_PRODUCT_PROJECT),
+    ("distinct_projects", ref.DISTINCT_BILL_PROJECTS),
+    ("month_cost_tags", ref.MONTH_PROJECT_MAP),
+    ("union_cost_tags", ref.STACKED_COST_TAGS),
+    ("untagged_spend_by_resource", ref.UNTAGGED_RESOURCE_SPEND),
+    ("projected_month_cost", ref.PROJECTED_MONTH_COST),
+    ("cost_anomalies", ref.ACCOUNT_COST_ANOMALIES),
+    ("bill_line_checks", ref.LINE_CHECK_FAILURES),
 ]
 
 
