@@ -76,7 +76,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, window: int
     end = end_id.to_bytes(4, "little")
 
     def rows(batch):
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, cache_chars=3_000_000).encode
         out, size = [[] for _ in range(5)], 0
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = encode(text.as_py()) + end

@@ -35,7 +35,7 @@ class PieceEncoder(dict):
     characters it holds; when full it is emptied.
     """
 
-    def __init__(self, path: str, cache_chars: int = 3_000_000):
+    def __init__(self, path: str, cache_chars: int = 8_000_000):
         super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -101,14 +101,14 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, cache_chars: int = 8_000_000) -> PieceEncoder:
     """The encoder of a tokenizer file, kept for the life of the Python worker.
 
     Workers live on from job to job and share the executor's memory, so what earlier jobs freed goes back to the system first.
     """
     with suppress(OSError, AttributeError):
         ctypes.CDLL(None).malloc_trim(0)
-    return PieceEncoder(path)
+    return PieceEncoder(path, cache_chars)
 
 
 def tokenizer_file(name: str) -> str:
