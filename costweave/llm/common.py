@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from costweave.session import scratch_path
+
 # White space that separates words, as a Java and SQL pattern. Python's
 # ``bytes.split()`` splits at exactly these bytes.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -48,6 +50,34 @@ def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[dict]], s
     return df.mapInArrow(run, schema)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Rewritten:
+    """A table that every step of a loop stores anew.
+
+    Once it stands, the step's shuffle files and the folder of the step before are deleted, so that the disk in use
+    does not grow with the number of steps.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.folder = spark, name, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Store this step's table, which may be computed from the last one, and return it as read from storage."""
+        before, self.folder = self.folder, scratch_path(self.spark, self.name)
+        cleanup = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(self.folder)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+        if before:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self.spark.read.schema(df.schema).parquet(self.folder)
+
+
 def hot_keys(df: DataFrame, key: str, share: int = 200) -> list:
     """Keys that hold more than 1/``share`` of the rows: fewer than ``share`` values, however large the table."""
     heavy = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") * share > df.count())
