@@ -149,6 +149,11 @@ def encode(texts: DataFrame) -> DataFrame:
                      "chunk long, doc_id long, held_out boolean, symbols binary, vocabulary binary, counts binary")
 
 
+def longest_first(texts: pa.Table) -> pa.Table:
+    """Order texts by length, so that texts handled together end at about the same step."""
+    return texts.take(np.argsort(-pc.binary_length(texts.column("symbols")).to_numpy(), kind="stable"))
+
+
 def groups(column: pa.Array):
     """Symbol sequences in groups of about ``GROUP`` words: flat symbols and lengths. No text is cut."""
     held, size = [], 0
@@ -304,7 +309,7 @@ def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed:
             vocabulary, counts = joined(texts.column("vocabulary"), np.uint64), joined(texts.column("counts"), "<u4")
             own, _ = model.of_chunk(vocabulary, known, smoothing)
             total, first, changes = np.zeros((len(vocabulary), states), np.float32), np.zeros(states), np.zeros((states, states))
-            for flat, lengths in groups(texts.filter(pc.invert(texts.column("held_out"))).column("symbols")):
+            for flat, lengths in groups(longest_first(texts.filter(pc.invert(texts.column("held_out")))).column("symbols")):
                 begun, changed, symbols, emitting = expected_counts(own, flat, lengths)
                 order = np.argsort(symbols, kind="stable")
                 used, starts = np.unique(symbols[order], return_index=True)
@@ -353,6 +358,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     def rows(texts, known):
         model, n = light.of_chunk(joined(texts.column("vocabulary"), np.uint64), known, smoothing)
         logs = np.log10((n + 1) / (light.tokens + light.words + 1))
+        texts = longest_first(texts)
         scores, bases, seen, sizes = [], [], [], []
         for flat, lengths in groups(texts.column("symbols")):
             starts = np.cumsum(lengths) - lengths
