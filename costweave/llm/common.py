@@ -69,7 +69,7 @@ class Rewritten:
         cleanup = self.spark.conf.get(SHUFFLE_CLEANUP)
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
-            df.write.parquet(self.folder)
+            df.write.option("compression", "zstd").parquet(self.folder)
         finally:
             self.spark.conf.set(SHUFFLE_CLEANUP, cleanup)
         if before:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.llm.common import Rewritten, hashed, map_arrow, words
-from costweave.session import stash
 
 STATES = 12
 # Words handled at once.
@@ -297,6 +296,7 @@ def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed:
     owners = encoded.where("vocabulary is not null").select("chunk", "vocabulary", "counts")
     size = owners.agg(F.coalesce(F.sum(F.length("vocabulary")), F.lit(0))).first()[0] // 8
     parts = 1 + size // PART_WORDS
+    trained = encoded.select("chunk", "held_out", F.when(~F.col("held_out"), F.col("symbols")).alias("symbols"), "vocabulary", "counts")
 
     def start(batch):
         for chunk, vocabulary, counts in zip(*batch.columns, strict=True):
@@ -325,7 +325,7 @@ def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed:
     model = Trained(np.full(states, 1 / states), change, np.full(states, 1e-9), 0, 0, parts, None)
     table = Rewritten(encoded.sparkSession, "emitted_words")
     for step in range(rounds + 1):
-        counted = (by_chunk(encoded.select("chunk", "held_out", "symbols", "vocabulary", "counts"), model.emitted,
+        counted = (by_chunk(trained, model.emitted,
                             counting(model.without_table()), COUNTED) if step else map_arrow(owners, start, COUNTED))
         emitted = table.store(add_up(counted, states))
         totals = np.zeros(2 + states * (states + 2))
@@ -351,7 +351,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                              F.col(text_col).cast("binary").alias("text"))
-    encoded = stash(encode(texts), "encoded_texts")
+    encoded = Rewritten(documents.sparkSession, "encoded_texts").store(encode(texts))
     trained = baum_welch(encoded, states, rounds, smoothing=smoothing)
     light = trained.without_table()
 
