@@ -96,6 +96,8 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, fixed:
     choice of ``fixed`` blocks, keyed by them, finds every pair; it is asked for
     a query's own blocks and for those with up to ``turns`` bits inverted. More
     turns allow fewer and longer blocks, at the cost of more keys per query.
+    Both sides are shuffled: a query has hundreds of keys, which the planner does
+    not foresee when it takes the few queries for small enough to broadcast.
     """
     count = radius // (turns + 1) + fixed
     cuts = [round(k * BITS / count) for k in range(count + 1)]
@@ -113,7 +115,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, fixed:
     alike = [sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(_part(query, sum(b)), _part(match, sum(b)), strict=True)), F.lit(0)) <= turns
              for b in blocks]
     met = sum((((F.col("last") >= k) & near).cast("int") for k, near in enumerate(alike)), F.lit(0))
-    return (keyed(prints, "match", 0).join(keyed(queries, "query", turns), ["last", "key"])
+    return (keyed(prints, "match", 0).join(keyed(queries, "query", turns).hint("merge"), ["last", "key"])
             .where((distance(query, match) <= radius) & (met == fixed)).select("query", "match").distinct())
 
 

@@ -44,6 +44,13 @@ def test_wide_search_finds_every_print_within_the_radius(spark):
                                        if sum(x != y for x, y in zip(bits(a), bits(b), strict=True)) <= radius)
 
 
+def test_keys_of_queries_are_never_broadcast(spark):
+    df = spark.range(4).select(F.array("id", *[F.lit(0).cast("long")] * 3).alias("print"))
+    found = simhash.within_radius(df, df, 25, turns=1)
+    assert len(found.collect()) == 16
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_with_one_word_replaced_are_near(spark):
     rng = random.Random(11)
     texts = [[f"w{rng.randrange(3000)}" for _ in range(200)] for _ in range(20)]
