@@ -106,12 +106,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
     members = archives.select("path").mapInArrow(_members, "path string, part int, member string, header_columns array<string>")
     members = stash(members, "archive_members")
-    lines = stash(members.repartition("path", "part").mapInArrow(_lines, f"path string, part int, position long, {TEXT}"), "archive_lines")
+    # By range and with a given count, every member is a task of its own: by hash, small partitions would be put together.
+    dealt = members.repartitionByRange(max(1, members.count()), "path", "part")
+    lines = stash(dealt.mapInArrow(_lines, f"path string, part int, position long, {TEXT}"), "archive_lines")
     sizes = lines.groupBy("path", "part").agg(F.max("position").alias("size"))
     before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("path", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
     headers = members.groupBy("path").agg(F.min_by("header_columns", "part").alias("header_columns"))
-    placed = lines.join(starts, ["path", "part"]).join(archives, "path").join(headers, "path")
+    # Stored, so the planner sees how small it is and leaves the lines where they are.
+    places = stash(starts.join(archives, "path").join(headers, "path"), "archive_places")
+    placed = lines.join(places, ["path", "part"])
     return placed.select(*archives.columns, (F.col("start") + F.col("position")).alias("line_no"), "header_columns",
                          *[c for _, c in PROVIDER_COLUMNS])
 

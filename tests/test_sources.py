@@ -82,3 +82,13 @@ def test_inventory_json_declared_schema(spark):
     assert [(r.public_ip, r.instance_id, r.domain) for r in rows] == [("192.0.2.1", None, "vpc"),
                                                                       ("192.0.2.2", "", None)]
     assert "extra" not in df.columns
+
+
+def test_every_archive_member_is_read_by_a_task_of_its_own(spark, tmp_path):
+    for number in range(5):
+        with zipfile.ZipFile(tmp_path / f"b-{number}.csv.zip", "w") as archive:
+            for name in ("a.csv", "b.csv"):
+                archive.writestr(name, "InvoiceID\nx\n")
+    lines = zipped.read_archives(zipped.list_archives(spark, str(tmp_path)))
+    assert lines.count() == 10
+    assert sum("archive_lines" in name for name in lines.inputFiles()) >= 10
