@@ -7,11 +7,21 @@ from costweave.plans.inputs import BillStages
 from costweave.sources.tables import read_table
 
 
+def final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_scan_task_reads_a_bounded_part_of_a_table(spark, tmp_path):
     spark.range(10_000_000).select("id", F.xxhash64("id").alias("x")).coalesce(1).write.option("parquet.block.size", 4 << 20).parquet(f"{tmp_path}/t")
     assert spark.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions() >= 7
 
 
+def test_allocated_lines_meet_their_pools_without_a_shuffle(spark, data_dir):
+    lines = BillStages(spark, f"{data_dir}/sf0.001").allocated
+    assert "hashpartitioning(payer_account_id" not in final_plan(lines)
+
+
 def test_repeats_are_found_by_hashes_of_lines(spark, data_dir):
     items = read_table(spark, f"{data_dir}/sf0.001", "bill_items").limit(50)
     again = items.withColumn("line_no", F.col("line_no") + 1_000_000)
