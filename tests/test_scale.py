@@ -22,6 +22,12 @@ def test_allocated_lines_meet_their_pools_without_a_shuffle(spark, data_dir):
     assert "hashpartitioning(payer_account_id" not in final_plan(lines)
 
 
+def test_restated_lines_meet_their_projects_without_a_shuffle(spark, data_dir):
+    stages = BillStages(spark, f"{data_dir}/sf0.001")
+    plan = final_plan(stages.resolved())
+    assert "hashpartitioning(payer_account_id" not in plan and "hashpartitioning(file_id" not in plan
+
+
 def test_repeats_are_found_by_hashes_of_lines(spark, data_dir):
     items = read_table(spark, f"{data_dir}/sf0.001", "bill_items").limit(50)
     again = items.withColumn("line_no", F.col("line_no") + 1_000_000)
