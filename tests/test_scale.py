@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from costweave.operators.checks import REPEAT, line_checks
+from costweave.plans import history_jobs
 from costweave.plans.inputs import BillStages
 from costweave.sources.tables import read_table
 
@@ -22,6 +23,15 @@ def test_allocated_lines_meet_their_pools_without_a_shuffle(spark, data_dir):
     assert "hashpartitioning(payer_account_id" not in final_plan(lines)
 
 
+def test_merged_history_allocates_final_deliveries_alone(spark, data_dir, monkeypatch):
+    asked = []
+    allocate = BillStages.allocated_deliveries
+    monkeypatch.setattr(BillStages, "allocated_deliveries", lambda self, files: asked.append(files) or allocate(self, files))
+    merged = history_jobs.merge_history(spark, f"{data_dir}/sf0.001")
+    ids = {row.file_id for row in merged.select("file_id").distinct().collect()}
+    assert len(asked) == 1 and {row.file_id for row in asked[0].select("file_id").collect()} == ids
+
+
 def test_restated_lines_meet_their_projects_without_a_shuffle(spark, data_dir):
     stages = BillStages(spark, f"{data_dir}/sf0.001")
     plan = final_plan(stages.resolved())
