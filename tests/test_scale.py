@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from costweave.operators.checks import REPEAT, line_checks
 from costweave.plans import history_jobs
 from costweave.plans.inputs import BillStages
+from costweave.sources.csv_io import write_quoted_csv
 from costweave.sources.tables import read_table
 
 
@@ -32,6 +33,11 @@ def test_merged_history_allocates_final_deliveries_alone(spark, data_dir, monkey
     assert len(asked) == 1 and {row.file_id for row in asked[0].select("file_id").collect()} == ids
 
 
+def test_exported_csv_is_compressed(spark, tmp_path):
+    write_quoted_csv(spark.range(9).select(F.lit("text").alias("t")), f"{tmp_path}/out")
+    assert list(tmp_path.glob("out/*.csv.gz")) and not list(tmp_path.glob("out/*.csv"))
+
+
 def test_restated_lines_meet_their_projects_without_a_shuffle(spark, data_dir):
     stages = BillStages(spark, f"{data_dir}/sf0.001")
     plan = final_plan(stages.resolved())
