@@ -1,11 +1,12 @@
 """Plans that keep bill lines where they are: what a task holds or a job shuffles must not follow the size of the bill."""
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from costweave.operators.checks import REPEAT, line_checks
 from costweave.plans import history_jobs
 from costweave.plans.inputs import BillStages
-from costweave.sources.csv_io import write_quoted_csv
+from costweave.sources.csv_io import OPEN_FILES_SETTING, write_quoted_csv
 from costweave.sources.tables import read_table
 
 
@@ -50,3 +51,14 @@ def test_repeats_are_found_by_hashes_of_lines(spark, data_dir):
     files = BillStages(spark, f"{data_dir}/sf0.001").files
     found = line_checks(items.unionByName(again), files).where(F.col("check") == REPEAT)
     assert found.where("line_no >= 1000000").count() == 50
+
+
+def test_csv_of_many_months_is_written_without_sorting_lines(spark, tmp_path, monkeypatch):
+    before, during = spark.conf.get(OPEN_FILES_SETTING), []
+    write = DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, path: during.append(int(spark.conf.get(OPEN_FILES_SETTING))) or write(self, path))
+    lines = spark.range(3000).select("id", (F.col("id") % 24).alias("bill_month")).coalesce(1)
+    write_quoted_csv(lines, f"{tmp_path}/out", ["bill_month"])
+    assert during[0] >= 24 and spark.conf.get(OPEN_FILES_SETTING) == before
+    assert len(list(tmp_path.glob("out/bill_month=*/*.csv.gz"))) == 24
+    assert spark.read.option("header", True).csv(f"{tmp_path}/out").distinct().count() == 3000

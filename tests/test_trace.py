@@ -111,6 +111,13 @@ def test_salted_join_matches_plain_join(spark):
     assert set(plain[i] for i in range(41)) == {"h"}
 
 
+def test_only_resources_with_something_to_fill_are_looked_up(spark):
+    bill = _bill(spark, [("2024-01", "tagged", "a"), ("2024-01", "never", None), ("2024-01", "partly", "b"), ("2024-01", "partly", None)])
+    table = trace.resource_months(bill, None)
+    assert [row.resource_id for row in trace.with_effect(table).collect()] == ["partly"]
+    assert _projects(trace.apply_fill(bill, table)) == {0: "a", 1: None, 2: "b", 3: "b"}
+
+
 def test_version_tracing_salted_equals_plain(spark, data_dir):
     from costweave.plans.inputs import BillStages
     stages = BillStages(spark, f"{data_dir}/sf0.001")
