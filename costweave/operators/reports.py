@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costweave.functions.money import exact_sum
+from costweave.functions.money import exact_sum, money_sum
 from costweave.functions.text import null_if_na, strip_space
 from costweave.functions.timefmt import add_months_key, hours_between, month_start
 
@@ -28,14 +28,19 @@ def cost_by_division_month(allocated: DataFrame) -> DataFrame:
 
 
 def cost_by_project_month(allocated: DataFrame) -> DataFrame:
-    """Fully loaded cost per project and month, with the project's group and division."""
-    return allocated.groupBy("bill_month", "project").agg(
+    """Fully loaded cost per project and month, with the project's group and division.
+
+    Lines are added up per resource first. That table has only numbers besides
+    its keys, so tasks hash their lines instead of sorting them all.
+    """
+    costs = ["total_cost", "adjusted_cost", "unblended_cost"]
+    by_resource = allocated.groupBy("bill_month", "project", "project_group", "cost_division", "resource_id").agg(
+        *[money_sum(F.col(c)).alias(c) for c in costs], F.count(F.lit(1)).alias("line_count"))
+    return by_resource.groupBy("bill_month", "project").agg(
         F.max("project_group").alias("project_group"),
         F.max("cost_division").alias("cost_division"),
-        exact_sum(F.col("total_cost")).alias("total_cost"),
-        exact_sum(F.col("adjusted_cost")).alias("adjusted_cost"),
-        exact_sum(F.col("unblended_cost")).alias("unblended_cost"),
-        F.count(F.lit(1)).alias("line_count"),
+        *[F.sum(c).cast("double").alias(c) for c in costs],
+        F.sum("line_count").alias("line_count"),
         F.countDistinct("resource_id").alias("resource_count"),
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from costweave.operators import reports
 from costweave.operators.checks import REPEAT, line_checks
 from costweave.plans import history_jobs
 from costweave.plans.inputs import BillStages
@@ -62,3 +63,9 @@ def test_csv_of_many_months_is_written_without_sorting_lines(spark, tmp_path, mo
     assert during[0] >= 24 and spark.conf.get(OPEN_FILES_SETTING) == before
     assert len(list(tmp_path.glob("out/bill_month=*/*.csv.gz"))) == 24
     assert spark.read.option("header", True).csv(f"{tmp_path}/out").distinct().count() == 3000
+
+
+def test_project_report_hashes_lines_where_they_are_read(spark, data_dir):
+    report = reports.cost_by_project_month(BillStages(spark, f"{data_dir}/sf0.001").allocated)
+    first = [line for line in final_plan(report).splitlines() if "Aggregate(" in line and "partial_sum(cast(total_cost" in line]
+    assert first and all("HashAggregate" in line for line in first)
