@@ -196,12 +196,18 @@ def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The row with the smallest id stays; where several rows share that id and
     text, one of them does. Groups without any id are reduced to one row too.
     """
-    groups = duplicate_groups(documents, id_col, text_col).where("group_size > 1").groupBy("text_sha256").agg(
-        F.first("keep_id").alias("_keep_id"))
-    groups = stash(groups.withColumnRenamed("text_sha256", "_sha"), "copied_texts")
+    copies = stash(duplicate_groups(documents, id_col, text_col).where("group_size > 1")
+                   .groupBy(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_sha")).agg(F.first("kept").alias("kept"),
+                                                                                                   F.count("*").alias("n")), "copied_texts")
     text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), BLANKS, " ")
-    marked = documents.withColumn("_sha", F.sha2(text, 256))
-    single = marked.join(groups, "_sha", "left_anti")
-    kept = (marked.join(groups, "_sha").where(F.col(id_col).cast("long").eqNullSafe(F.col("_keep_id")))
-            .dropDuplicates(["_sha"]))
-    return single.unionByName(kept.drop("_keep_id")).drop("_sha")
+    marked = documents.withColumns({"_id": F.col(id_col).cast("long"), "_sha": F.unhex(F.sha2(text, 256))})
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        return marked.join(rows, marked["_id"].eqNullSafe(rows["_id"]) & (marked["_sha"] == rows["_sha"]), how)
+
+    # Whole documents are shuffled once, by id and text, so copies of one text go to many tasks.
+    again = copies.where("kept and n > 1")
+    rest = matched(copies.where("not kept or n > 1"), "left_anti")
+    if not again.isEmpty():
+        rest = rest.unionByName(matched(again, "left_semi").dropDuplicates(["_id", "_sha"]))
+    return rest.drop("_id", "_sha")

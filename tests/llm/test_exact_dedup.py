@@ -62,6 +62,20 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
                                                            (None, "d", None, None)]
 
 
+def test_documents_are_shuffled_once_to_drop_copies(spark):
+    threshold = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    for key in threshold:
+        spark.conf.set(key, "-1")
+    try:
+        kept = exact_dedup.drop_copies(spark.createDataFrame([(i, f"text {i % 40}", "s", None) for i in range(50)], SCHEMA))
+        assert kept.count() == 40
+        # One exchange for the documents, one for the ids of dropped copies.
+        assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    finally:
+        for key, value in threshold.items():
+            spark.conf.set(key, value)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.duplicate_groups(df).count() == 0
