@@ -69,45 +69,62 @@ def log_likelihoods(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> n
     """Natural log-probability of each symbol sequence by the scaled forward recursion; 0 for an empty one."""
     ladder = Ladder.of(lengths)
     symbols = ladder.spread(symbols)
-    total = np.zeros(len(lengths))
-    state = np.repeat(model.first[None, :], len(lengths), axis=0)
-    for step, (begin, n) in enumerate(zip(ladder.begins.tolist(), ladder.running.tolist(), strict=True)):
-        state = (state[:n] @ model.change if step else state[:n]) * model.emit[symbols[begin:begin + n]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
-        total[:n] += np.log(scale)
-    out = np.empty_like(total)
-    out[ladder.order] = total
-    return out
+    logs, adding = np.empty(len(symbols)), np.ones_like(model.change)
+    state = None
+    for begin, n in zip(ladder.begins.tolist(), ladder.running.tolist(), strict=True):
+        state = (model.first if state is None else state[:n] @ model.change) * model.emit.take(symbols[begin:begin + n], axis=0)
+        scale = state @ adding
+        state /= scale
+        logs[begin:begin + n] = scale[:, 0]
+    np.log(logs, out=logs)
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs[ladder.places], len(lengths))
 
 
 def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Baum-Welch counts of first states and state changes; then, step by step, the symbols and their states' shares."""
+    """Baum-Welch counts of first states and state changes; then, step by step, the symbols and their states' shares.
+
+    A product with a matrix of ones gives every state the sum over all states: numpy adds up and spreads such short
+    rows several times slower.
+    """
     ladder = Ladder.of(lengths)
     symbols = ladder.spread(symbols)
-    emit = model.emit[symbols]
-    ahead, scales = np.empty_like(emit), np.empty(len(emit), emit.dtype)
+    emit = model.emit.take(symbols, axis=0)
+    ahead, adding = np.empty_like(emit), np.ones_like(model.change)
     spans = [slice(b, b + n) for b, n in zip(ladder.begins.tolist(), ladder.running.tolist(), strict=True)]
-    for step, span in enumerate(spans):
-        n = span.stop - span.start
-        state = (ahead[spans[step - 1]][:n] @ model.change if step else model.first[None, :]) * emit[span]
-        scales[span] = state.sum(axis=1)
-        ahead[span] = state / scales[span][:, None]
+    before = None
+    for span in spans:
+        state, emitted = ahead[span], emit[span]
+        if before is None:
+            state[:] = model.first
+        else:
+            np.matmul(before[:len(state)], model.change, out=state)
+        state *= emitted
+        scale = state @ adding
+        state /= scale
+        emitted /= scale
+        before = state
     changes = np.zeros_like(model.change, np.float64)
     after = None
     for step in range(len(spans) - 1, 0, -1):
-        span, n = spans[step], spans[step].stop - spans[step].start
-        back = emit[span] / scales[span][:, None]
+        back = emit[spans[step]]
         if after is not None:
             back[:len(after)] *= after
-        before = ahead[spans[step - 1]]
-        changes += before[:n].T @ back
+        before = ahead[spans[step - 1]][:len(back)]
+        changes += before.T @ back
         after = back @ model.change.T
         # From here on ``ahead`` holds the states' posterior probabilities.
-        before[:n] *= after
+        before *= after
     return ahead[spans[0]].sum(axis=0), changes * model.change, symbols, ahead
 
 
+def add_shares(total: np.ndarray, symbols: np.ndarray, shares: np.ndarray) -> None:
+    """Add each symbol's ``shares`` to its row of ``total``, a few thousand symbols at once."""
+    flat, states = total.reshape(-1), np.arange(total.shape[1])
+    for at in range(0, len(symbols), 1 << 13):
+        places = symbols[at:at + (1 << 13), None].astype(np.int64) * len(states) + states
+        np.add.at(flat, places.ravel(), shares[at:at + (1 << 13)].astype(total.dtype).ravel())
+
+
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, an end mark after each text, and the texts' lengths with it."""
     tokens = [words(text.as_py()) for text in texts]
@@ -308,12 +325,10 @@ def baum_welch(encoded: DataFrame, states: int = STATES, rounds: int = 6, seed:
         def rows(texts: pa.Table, known: pa.Table) -> pa.Table:
             vocabulary, counts = joined(texts.column("vocabulary"), np.uint64), joined(texts.column("counts"), "<u4")
             own, _ = model.of_chunk(vocabulary, known, smoothing)
-            total, first, changes = np.zeros((len(vocabulary), states), np.float32), np.zeros(states), np.zeros((states, states))
+            total, first, changes = np.zeros((len(vocabulary), states)), np.zeros(states), np.zeros((states, states))
             for flat, lengths in groups(longest_first(texts.filter(pc.invert(texts.column("held_out")))).column("symbols")):
                 begun, changed, symbols, emitting = expected_counts(own, flat, lengths)
-                order = np.argsort(symbols, kind="stable")
-                used, starts = np.unique(symbols[order], return_index=True)
-                total[used] += np.add.reduceat(emitting[order], starts, axis=0)
+                add_shares(total, symbols, emitting)
                 first += begun
                 changes += changed
             total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-9)

@@ -44,6 +44,15 @@ def test_likelihood_and_counts_equal_sums_over_all_paths():
         assert np.allclose(emitting[symbols == symbol].sum(axis=0), expected)
 
 
+def test_shares_of_repeated_symbols_add_up_over_many_blocks():
+    draw = np.random.default_rng(1)
+    symbols, shares = draw.integers(0, 50, 30000).astype(np.uint32), draw.random((30000, 3), np.float32)
+    total = np.ones((51, 3))
+    hmm.add_shares(total, symbols, shares)
+    assert np.allclose(total[:50], [1 + shares[symbols == s].sum(axis=0, dtype=float) for s in range(50)], rtol=1e-12)
+    assert (total[50] == 1).all()
+
+
 def test_scores_beat_counts_on_held_out_texts_and_odd_rows_have_scores(spark):
     rng = random.Random(5)
     kinds = [[f"a{i}" for i in range(25)], [f"b{i}" for i in range(25)]]
